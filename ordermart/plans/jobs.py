@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audit as A
 from ..operators import clean as C
 from ..operators import features as FE
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import star as S
-from ..schema import TABLE_KEYS, WAREHOUSE_DDL
+from ..operators.identity import customer_identity_clusters as customer_clusters
+from ..schema import TABLE_KEYS, WAREHOUSE_DDL, WAREHOUSE_TABLES
 from ..sources import run_log as RL
+from ..sources import warehouse as W
+from ..sources.csv_files import read_csv, write_csv
 from ..sources.csv_text import header_fields, scan_csv_text
 from ..sources.tables import new_work_dir, read_order_lines, read_table
+from . import incremental as INC
 from . import pipelines as P
 
 
@@ -293,3 +298,147 @@ def run_success_rate(spark: SparkSession, d: str) -> DataFrame:
 
 def csv_scan_raw(spark: SparkSession, d: str) -> DataFrame:
     return scan_csv_text(read_table(spark, d, "order_files"))
+
+
+# --- audits and approximations ----------------------------------------------------------------
+
+
+def unparsed_dates(spark: SparkSession, d: str) -> DataFrame:
+    return A.unparsed_dates(_typed(spark, d))
+
+
+def late_line_audit(spark: SparkSession, d: str) -> DataFrame:
+    return A.late_line_audit(C.drop_missing_keys(_typed(spark, d)))
+
+
+def approx_median_price(spark: SparkSession, d: str) -> DataFrame:
+    at_step = C.filter_positive_quantity(C.drop_missing_keys(_typed(spark, d)))
+    return A.approx_median(at_step, "unit_price", "price_median_approx")
+
+
+def approx_median_age(spark: SparkSession, d: str) -> DataFrame:
+    return A.approx_median(impute_discount(spark, d), "customer_age", "age_median_approx")
+
+
+def approx_daily_orders(spark: SparkSession, d: str) -> DataFrame:
+    return A.approx_daily_orders(_fact(spark, d))
+
+
+def customer_identity_clusters(spark: SparkSession, d: str) -> DataFrame:
+    return customer_clusters(_typed(spark, d))
+
+
+# --- merges into the stored warehouse ---------------------------------------------------------
+
+
+def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fact_sales_upsert(spark: SparkSession, d: str) -> DataFrame:
+    batch = _staged(spark, S.fact_sales(_clean_dated(spark, d)), "fact-batch")
+    merged = S.merge_fact_sales(_fact(spark, d), batch)
+    table = f"{new_work_dir(spark, 'warehouse')}/fact_sales"
+    W.replace_versioned(spark, merged, table)
+    return W.read_versioned(spark, table)
+
+
+def dim_products_upsert(spark: SparkSession, d: str) -> DataFrame:
+    new = _staged(spark, S.dim_products(_clean_dated(spark, d)), "products-batch")
+    merged = S.merge_dimension(_products(spark, d), new, "product_id")
+    table = f"{new_work_dir(spark, 'warehouse')}/dim_products"
+    W.replace_versioned(spark, merged, table)
+    return W.read_versioned(spark, table)
+
+
+def dim_customers_upsert(spark: SparkSession, d: str) -> DataFrame:
+    new = _staged(spark, S.dim_customers(_clean_dated(spark, d)), "customers-batch")
+    merged = S.merge_dimension(_customers(spark, d), new, "customer_id")
+    table = f"{new_work_dir(spark, 'warehouse')}/dim_customers"
+    W.replace_versioned(spark, merged, table)
+    return W.read_versioned(spark, table)
+
+
+# --- sources and sinks ------------------------------------------------------------------------
+
+
+def csv_sink(spark: SparkSession, d: str) -> DataFrame:
+    raw = _raw(spark, d)
+    path = new_work_dir(spark, "csv-sink")
+    write_csv(raw, path)
+    return read_csv(spark, path, schema=raw.schema)
+
+
+def warehouse_file_sink(spark: SparkSession, d: str) -> DataFrame:
+    tables = {n: read_table(spark, d, f"wh_{n}") for n in WAREHOUSE_TABLES}
+    base = new_work_dir(spark, "warehouse")
+    paths = W.write_to_warehouse(tables, base)
+    return W.compare_stored(spark, tables, paths)
+
+
+def warehouse_jdbc_sink(spark: SparkSession, d: str) -> DataFrame:
+    tables = {n: read_table(spark, d, f"wh_{n}") for n in WAREHOUSE_TABLES}
+    url = f"jdbc:derby:memory:{new_work_dir(spark, 'jdbc').rsplit('/', 1)[-1]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    W.write_jdbc(tables, url, props)
+    stored = {n: W.read_jdbc(spark, url, n, props) for n in WAREHOUSE_TABLES}
+    return W.compare_stored_frames(tables, stored)
+
+
+# Revenue, orders and units per category and status for one order year; a parameterized report.
+CATEGORY_SALES_SQL = """
+SELECT p.category, f.order_status,
+       CAST(sum(f.total_revenue) AS DOUBLE) AS total_revenue,
+       count(DISTINCT f.order_id) AS total_orders,
+       sum(f.quantity) AS total_quantity
+FROM wh_fact_sales f JOIN (SELECT DISTINCT product_id, category FROM wh_dim_products) p
+  ON f.product_id = p.product_id
+WHERE f.order_year = :year
+GROUP BY p.category, f.order_status
+"""
+
+
+def warehouse_sql(spark: SparkSession, d: str, query: str = CATEGORY_SALES_SQL, args: dict | None = None) -> DataFrame:
+    tables = _stored_tables(spark, d)
+    return W.warehouse_sql(spark, tables, query, args if args is not None else {"year": 2023})
+
+
+def csv_scan_inferred(spark: SparkSession, d: str) -> DataFrame:
+    path = new_work_dir(spark, "clean-csv")
+    P.run_clean_pipeline(spark, _raw(spark, d), path, new_work_dir(spark, "clean-staging"))
+    return read_csv(spark, path, infer=True)
+
+
+# --- pipelines --------------------------------------------------------------------------------
+
+
+def clean_order_lines(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "clean")
+    staged, _ = P.run_clean_pipeline(
+        spark, _raw(spark, d), f"{work}/clean_csv", f"{work}/staging", f"{work}/run_log"
+    )
+    return staged
+
+
+def build_star_schema(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "star")
+    clean, _ = P.run_clean_pipeline(spark, _raw(spark, d), f"{work}/clean_csv", f"{work}/staging", f"{work}/run_log")
+    _, result = P.run_star_pipeline(spark, clean, f"{work}/warehouse", f"{work}/run_log")
+    return P.star_row_counts(spark, result)
+
+
+def full_etl(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "etl")
+    database = "ordermart_" + work.rsplit("-", 1)[-1][:12]
+    results = P.run_full_etl(
+        spark, _raw(spark, d), f"{work}/clean_csv", f"{work}/warehouse", f"{work}/staging",
+        f"{work}/run_log", database,
+    )
+    return P.stage_results_frame(spark, results)
+
+
+def clean_new_files(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "incremental")
+    return INC.clean_new_files(spark, _raw(spark, d), f"{work}/clean", f"{work}/run_log")

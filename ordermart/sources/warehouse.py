@@ -191,3 +191,34 @@ def declare_warehouse(spark: SparkSession, base_path: str | None = None, databas
         spark.sql(warehouse_ddl(name, location, database))
         statements += 1
     return statements
+
+
+def compare_stored_frames(inputs: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows read back, and whether they equal the input as multisets with the same
+    column names and types. Uses two ``exceptAll`` passes, so no side is collected."""
+    spark = next(iter(inputs.values())).sparkSession
+    rows = []
+    for name, src in inputs.items():
+        back = stored[name]
+        same_schema = [(f.name, f.dataType) for f in src.schema.fields] == [
+            (f.name, f.dataType) for f in back.schema.fields
+        ]
+        same = same_schema and src.exceptAll(back).isEmpty() and back.exceptAll(src).isEmpty()
+        rows.append((name, back.count(), bool(same)))
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("rows", T.LongType()),
+            T.StructField("same", T.BooleanType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def compare_stored(spark: SparkSession, inputs: dict[str, DataFrame], paths: dict[str, str]) -> DataFrame:
+    """:func:`compare_stored_frames` for tables stored as files, read back with the input schema
+    (so partition columns keep their declared types) and in the input column order."""
+    stored = {
+        n: spark.read.schema(df.schema).parquet(paths[n]).select(*df.columns) for n, df in inputs.items()
+    }
+    return compare_stored_frames(inputs, stored)
