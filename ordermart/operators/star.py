@@ -90,7 +90,7 @@ def dim_customers_unique(lines: DataFrame) -> DataFrame:
 
 
 def _replace_keys(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    kept = stored.join(new.select(*keys).distinct(), on=keys, how="left_anti")
+    kept = stored.join(new.select(*keys).distinct(), on=keys, how="left_anti").select(*stored.columns)
     return kept.unionByName(new.select(*stored.columns))
 
 
