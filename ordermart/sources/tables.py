@@ -21,11 +21,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    Cleaning is CPU-bound (pattern matching and date parsing on every value), so an input stored
+    as a few large splits would leave most cores idle. Such an input is small by construction (it
+    fits in a few splits), so it is spread round-robin and checkpointed to the session's shared
+    folder: the checkpoint keeps the optimizer from pushing the costly filters back below the
+    spread, and cuts the lineage. A large input already has more splits than cores and passes
+    through unchanged, without a shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    work_root(spark)
+    return df.repartition(target).checkpoint(eager=True)
+
+
 def read_order_lines(spark: SparkSession, base_dir: str, name: str = "order_lines_raw") -> DataFrame:
     """The raw order-line feed with an explicit all-text schema (no inference, no typing)."""
     schema = raw_feed_schema()
     df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    return ensure_parallelism(df.select(*[F.col(f.name) for f in schema.fields]))
 
 
 def work_root(spark: SparkSession) -> str:
