@@ -264,3 +264,13 @@ GROUP BY CAST(rw AS DATE)
 
 # Clean lines with order and delivery dates reduced to calendar dates.
 CAST_DATES_SQL = f"{_CLEAN_DATED} SELECT * FROM dated_clean"
+
+# Lines, distinct orders and units per readable order date of the typed lines that have keys and
+# a positive quantity.
+STREAM_DAILY_QUANTITY_SQL = f"""WITH typed AS ({TYPED_LINES_SQL}),
+kept AS (SELECT order_id, CAST({_parse_date('order_date')} AS DATE) AS order_date, quantity
+         FROM typed WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0)
+SELECT order_date, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(sum(CAST(trunc(quantity) AS BIGINT)) AS BIGINT) AS quantity
+FROM kept WHERE order_date IS NOT NULL GROUP BY order_date
+"""

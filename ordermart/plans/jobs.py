@@ -17,7 +17,8 @@ from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import star as S
 from ..operators.identity import customer_identity_clusters as customer_clusters
-from ..schema import TABLE_KEYS, WAREHOUSE_DDL, WAREHOUSE_TABLES
+from ..schema import TABLE_KEYS, WAREHOUSE_DDL, WAREHOUSE_TABLES, raw_feed_schema
+from ..streaming import feeds as ST
 from ..sources import run_log as RL
 from ..sources import warehouse as W
 from ..sources.csv_files import read_csv, write_csv
@@ -442,3 +443,37 @@ def full_etl(spark: SparkSession, d: str) -> DataFrame:
 def clean_new_files(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "incremental")
     return INC.clean_new_files(spark, _raw(spark, d), f"{work}/clean", f"{work}/run_log")
+
+
+# --- streams ----------------------------------------------------------------------------------
+
+
+def _table_stream(spark: SparkSession, d: str, name: str, schema=None) -> DataFrame:
+    schema = schema or read_table(spark, d, name).schema
+    return ST.read_feed_stream(spark, d, schema, glob=f"{name}.parquet", max_files_per_trigger=1)
+
+
+def stream_typed_ingest(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-ingest")
+    stream = _table_stream(spark, d, "order_lines_raw", raw_feed_schema())
+    ST.ingest_typed(stream, f"{work}/landing", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/landing")
+
+
+def stream_daily_quantity(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-daily-quantity")
+    stream = _table_stream(spark, d, "order_lines_raw", raw_feed_schema())
+    ST.stream_daily_quantity(stream, f"{work}/state", f"{work}/checkpoint")
+    return ST.daily_quantity_result(spark, f"{work}/state")
+
+
+def stream_kpis(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-kpis")
+    ST.stream_fact_kpis(_table_stream(spark, d, "wh_fact_sales"), f"{work}/state", f"{work}/checkpoint")
+    return ST.fact_kpis_result(spark, f"{work}/state")
+
+
+def stream_sales_by_day(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-sales-by-day")
+    ST.stream_fact_sales_by_day(_table_stream(spark, d, "wh_fact_sales"), f"{work}/state", f"{work}/checkpoint")
+    return ST.fact_sales_by_day_result(spark, f"{work}/state")
