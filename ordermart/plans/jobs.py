@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ..operators import audit as A
 from ..operators import clean as C
 from ..operators import features as FE
+from ..operators import forecast as FC
+from ..operators import risk as RISK
+from ..operators import segments as SEG
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import star as S
@@ -477,3 +480,18 @@ def stream_sales_by_day(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "stream-sales-by-day")
     ST.stream_fact_sales_by_day(_table_stream(spark, d, "wh_fact_sales"), f"{work}/state", f"{work}/checkpoint")
     return ST.fact_sales_by_day_result(spark, f"{work}/state")
+
+
+# --- customer and sales models ----------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, d: str) -> DataFrame:
+    return SEG.customer_segments(_fact(spark, d))
+
+
+def return_risk_model(spark: SparkSession, d: str) -> DataFrame:
+    return RISK.return_risk_model(_fact(spark, d), _products(spark, d), _customers(spark, d))
+
+
+def daily_revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return FC.forecast_daily_revenue(_fact(spark, d))
