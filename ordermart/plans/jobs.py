@@ -388,7 +388,7 @@ def warehouse_jdbc_sink(spark: SparkSession, d: str) -> DataFrame:
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     W.write_jdbc(tables, url, props)
     stored = {n: W.read_jdbc(spark, url, n, props) for n in WAREHOUSE_TABLES}
-    return W.compare_stored_frames(tables, stored)
+    return W.compare_stored_frames(tables, stored, cast_back=True)
 
 
 # Revenue, orders and units per category and status for one order year; a parameterized report.

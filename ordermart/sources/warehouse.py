@@ -193,13 +193,21 @@ def declare_warehouse(spark: SparkSession, base_path: str | None = None, databas
     return statements
 
 
-def compare_stored_frames(inputs: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+def compare_stored_frames(
+    inputs: dict[str, DataFrame], stored: dict[str, DataFrame], cast_back: bool = False
+) -> DataFrame:
     """Per table: rows read back, and whether they equal the input as multisets with the same
-    column names and types. Uses two ``exceptAll`` passes, so no side is collected."""
+    column names and types. Uses two ``exceptAll`` passes, so no side is collected.
+
+    With ``cast_back=True`` the stored columns are first cast to the input types, for stores
+    (such as a database) whose own types differ from Spark's (SMALLINT read back as INT).
+    """
     spark = next(iter(inputs.values())).sparkSession
     rows = []
     for name, src in inputs.items():
         back = stored[name]
+        if cast_back:
+            back = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src.schema.fields])
         same_schema = [(f.name, f.dataType) for f in src.schema.fields] == [
             (f.name, f.dataType) for f in back.schema.fields
         ]
