@@ -15,9 +15,15 @@ MISSING_TOKENS = [
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-# Any Unicode white space, plus the ASCII information separators that str.isspace() also counts.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = r"(?U)^" + _WS + r"+|" + _WS + r"+\z"
+# White space removed around values: the Unicode White_Space characters (tab, line breaks, space,
+# next-line, no-break space, ogham mark, en quad to hair space, line and paragraph separators,
+# narrow no-break, medium mathematical and ideographic space) plus the ASCII information
+# separators U+001C to U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 _NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -34,8 +40,11 @@ def null_if_missing(c: str | Column, tokens: list[str] | None = None) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding white space of any kind (spaces, tabs, line breaks, no-break spaces)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove surrounding white space of any kind (spaces, tabs, line breaks, no-break spaces).
+
+    ``btrim`` with an explicit character set works on code points without a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:
