@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +27,15 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
 
     Cleaning is CPU-bound (pattern matching and date parsing on every value), so an input stored
     as a few large splits would leave most cores idle. Such an input is small by construction (it
-    fits in a few splits), so it is spread round-robin and checkpointed to the session's shared
-    folder: the checkpoint keeps the optimizer from pushing the costly filters back below the
-    spread, and cuts the lineage. A large input already has more splits than cores and passes
-    through unchanged, without a shuffle.
+    fits in a few splits), so it is spread round-robin and cached (memory, then disk). The cache
+    keeps the optimizer from pushing the costly filters back below the spread, and the same input
+    read again in the session reuses it, since Spark matches cached plans. A large input already
+    has more splits than cores and passes through unchanged: no shuffle, no cache.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    work_root(spark)
-    return df.repartition(target).checkpoint(eager=True)
+    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_order_lines(spark: SparkSession, base_dir: str, name: str = "order_lines_raw") -> DataFrame:
