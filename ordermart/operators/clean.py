@@ -92,14 +92,19 @@ def median_of(df: DataFrame, column: str, approx: bool = False, accuracy: int =
     return df.select(agg.alias(column))
 
 
-def _impute_median(df: DataFrame, column: str, approx: bool) -> DataFrame:
-    m: Column = median_of(df, column, approx).scalar()
+def _impute_median(df: DataFrame, column: str, approx: bool, value: Column | None) -> DataFrame:
+    m: Column = value if value is not None else median_of(df, column, approx).scalar()
     return df.withColumn(column, F.coalesce(F.col(column), m))
 
 
-def impute_price_median(df: DataFrame, column: str = "unit_price", approx: bool = False) -> DataFrame:
-    """Fill null prices with the median of the non-null prices of ``df``, negatives included."""
-    return _impute_median(df, column, approx)
+def impute_price_median(
+    df: DataFrame, column: str = "unit_price", approx: bool = False, value: Column | None = None
+) -> DataFrame:
+    """Fill null prices with the median of the non-null prices of ``df``, negatives included.
+
+    ``value`` supplies a median computed beforehand (see :func:`imputation_medians`).
+    """
+    return _impute_median(df, column, approx, value)
 
 
 def filter_nonnegative_price(df: DataFrame, column: str = "unit_price") -> DataFrame:
@@ -123,24 +128,60 @@ def impute_discount(df: DataFrame, fill: float = 0.0) -> DataFrame:
     return df.withColumn("discount", F.coalesce(F.col("discount"), F.lit(fill)))
 
 
-def impute_age_median(df: DataFrame, column: str = "customer_age", approx: bool = False) -> DataFrame:
-    """Fill null ages with the median over the lines of ``df`` (a customer counts once per line)."""
+def impute_age_median(
+    df: DataFrame, column: str = "customer_age", approx: bool = False, value: Column | None = None
+) -> DataFrame:
+    """Fill null ages with the median over the lines of ``df`` (a customer counts once per line).
+
+    ``value`` supplies a median computed beforehand (see :func:`imputation_medians`).
+    """
     if column not in df.columns:
         return df
-    return _impute_median(df, column, approx)
+    return _impute_median(df, column, approx, value)
+
+
+def imputation_medians(positive: DataFrame, approx: bool = False, accuracy: int = 100000) -> DataFrame:
+    """One row with both medians the cleaning imputes with, from a single pass.
+
+    ``positive`` holds the lines left after the key and quantity filters. The price median is
+    taken over them. The age median is taken over the lines that survive the price filter after
+    imputation: those with a price of at least 0, plus those without a price when the price
+    median itself is at least 0 (they receive it). Both candidate age medians are computed in the
+    same pass and the price median picks one, so the result equals running the steps in order.
+    """
+    if approx:
+        def med(c: Column) -> Column:
+            return F.percentile_approx(c, 0.5, accuracy)
+    else:
+        med = F.median
+    price = F.col("unit_price").cast("double")
+    age = F.col("customer_age").cast("double") if "customer_age" in positive.columns else F.lit(None).cast("double")
+    row = positive.agg(
+        med(price).alias("price_median"),
+        med(F.when((price >= 0) | price.isNull(), age)).alias("_age_if_filled"),
+        med(F.when(price >= 0, age)).alias("_age_if_dropped"),
+    )
+    return row.select(
+        "price_median",
+        F.when(F.col("price_median") >= 0, F.col("_age_if_filled")).otherwise(F.col("_age_if_dropped")).alias("age_median"),
+    )
 
 
 def handle_missing_values(df: DataFrame, approx: bool = False) -> DataFrame:
-    """Key, quantity and price filters and the four imputations, in their fixed order."""
+    """Key, quantity and price filters and the four imputations, in their fixed order.
+
+    Both medians come from one aggregate over the lines left by the key and quantity filters
+    (:func:`imputation_medians`), a scalar subquery that Spark runs once and reuses.
+    """
     require_columns(df, REQUIRED_COLUMNS)
+    positive = df.transform(drop_missing_keys).transform(filter_positive_quantity)
+    medians = imputation_medians(positive, approx).select(F.struct("price_median", "age_median")).scalar()
     return (
-        df.transform(drop_missing_keys)
-        .transform(filter_positive_quantity)
-        .transform(impute_price_median, approx=approx)
+        positive.transform(impute_price_median, value=medians.getField("price_median"))
         .transform(filter_nonnegative_price)
         .transform(impute_total_amount)
         .transform(impute_discount)
-        .transform(impute_age_median, approx=approx)
+        .transform(impute_age_median, value=medians.getField("age_median"))
     )
 
 

@@ -51,18 +51,22 @@ def fact_sales(lines: DataFrame) -> DataFrame:
     return lines.select(*cols)
 
 
-def build_dimensional_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions of the star schema."""
+def build_dimensional_tables(lines: DataFrame, unique_keys: bool = False) -> dict[str, DataFrame]:
+    """The three dimensions of the star schema.
+
+    With ``unique_keys=True`` the product and customer dimensions hold one row per key (the
+    attributes of its latest line), so joining them never multiplies sales.
+    """
     return {
-        "dim_products": dim_products(lines),
-        "dim_customers": dim_customers(lines),
+        "dim_products": dim_products_unique(lines) if unique_keys else dim_products(lines),
+        "dim_customers": dim_customers_unique(lines) if unique_keys else dim_customers(lines),
         "dim_date": dim_date(lines),
     }
 
 
-def build_star(lines: DataFrame) -> dict[str, DataFrame]:
+def build_star(lines: DataFrame, unique_keys: bool = False) -> dict[str, DataFrame]:
     """The four warehouse tables, keyed by table name."""
-    tables = build_dimensional_tables(lines)
+    tables = build_dimensional_tables(lines, unique_keys)
     tables["fact_sales"] = fact_sales(lines)
     return tables
 

@@ -23,6 +23,7 @@ from ..operators.clean import (
     filter_nonnegative_price,
     filter_positive_quantity,
     handle_missing_values,
+    imputation_medians,
     median_of,
     normalize_columns,
     normalize_headers,
@@ -64,13 +65,8 @@ def clean_lines(raw: DataFrame, approx_medians: bool = False) -> DataFrame:
 def cleaning_medians(raw: DataFrame) -> DataFrame:
     """One row: the price and age medians the cleaning imputes with, each over its own step's rows."""
     typed = normalize_headers(raw).transform(type_raw_columns)
-    at_price = typed.transform(drop_missing_keys).transform(filter_positive_quantity)
-    price = median_of(at_price, "unit_price").scalar()
-    at_age = at_price.withColumn("unit_price", F.coalesce("unit_price", price)).transform(filter_nonnegative_price)
-    age = median_of(at_age, "customer_age").scalar()
-    return typed.sparkSession.range(1).select(
-        price.cast("double").alias("price_median"), age.cast("double").alias("age_median")
-    )
+    positive = typed.transform(drop_missing_keys).transform(filter_positive_quantity)
+    return imputation_medians(positive)
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
