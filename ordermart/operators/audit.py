@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_mixed_date
+from ..functions.text import strip_ws
 
 
 def unparsed_dates(typed: DataFrame, columns: tuple[str, ...] = ("order_date", "delivery_date")) -> DataFrame:
@@ -68,3 +69,26 @@ def approx_daily_orders(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame
     return fact.groupBy("date_key").agg(
         F.approx_count_distinct("order_id", relative_sd).cast("bigint").alias("orders_approx")
     )
+
+
+def label_variants(
+    typed: DataFrame, columns: tuple[str, ...] = ("payment_method", "order_status", "customer_gender", "category")
+) -> DataFrame:
+    """Spellings of each label: per column and case- and space-insensitive key, every distinct
+    text with its line count and the number of spellings of that key. Keys with several
+    spellings (``Card``, ``card``, `` CARD``) show where the export's labels are inconsistent."""
+    parts = []
+    for c in columns:
+        per_text = typed.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("variant")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines")
+        )
+        parts.append(
+            per_text.select(
+                F.lit(c).alias("column_name"), F.lower(strip_ws(F.col("variant"))).alias("label_key"), "variant", "lines"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("column_name", "label_key"))
+    return out.withColumn("variants", spellings.cast("bigint"))

@@ -274,3 +274,15 @@ SELECT order_date, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT order_
        CAST(sum(CAST(trunc(quantity) AS BIGINT)) AS BIGINT) AS quantity
 FROM kept WHERE order_date IS NOT NULL GROUP BY order_date
 """
+
+# Spellings of each label per case- and space-insensitive key, with line counts.
+LABEL_VARIANTS_SQL = f"""WITH typed AS ({TYPED_LINES_SQL}),
+texts AS (
+  SELECT 'payment_method' AS column_name, payment_method AS variant FROM typed WHERE payment_method IS NOT NULL
+  UNION ALL SELECT 'order_status', order_status FROM typed WHERE order_status IS NOT NULL
+  UNION ALL SELECT 'customer_gender', customer_gender FROM typed WHERE customer_gender IS NOT NULL
+  UNION ALL SELECT 'category', category FROM typed WHERE category IS NOT NULL),
+per_text AS (SELECT column_name, lower({_strip('variant')}) AS label_key, variant, CAST(count(*) AS BIGINT) AS lines
+             FROM texts GROUP BY column_name, variant)
+SELECT *, CAST(count(*) OVER (PARTITION BY column_name, label_key) AS BIGINT) AS variants FROM per_text
+"""

@@ -311,6 +311,10 @@ def unparsed_dates(spark: SparkSession, d: str) -> DataFrame:
     return A.unparsed_dates(_typed(spark, d))
 
 
+def label_variants(spark: SparkSession, d: str) -> DataFrame:
+    return A.label_variants(_typed(spark, d))
+
+
 def late_line_audit(spark: SparkSession, d: str) -> DataFrame:
     return A.late_line_audit(C.drop_missing_keys(_typed(spark, d)))
 

@@ -17,6 +17,7 @@ CASES = [
     ("rejected_lines", CS.REJECTED_LINES_SQL),
     ("unparsed_dates", CS.UNPARSED_DATES_SQL),
     ("late_line_audit", CS.LATE_LINE_AUDIT_SQL),
+    ("label_variants", CS.LABEL_VARIANTS_SQL),
     ("dim_products", CS.DIM_PRODUCTS_SQL),
     ("dim_customers", CS.DIM_CUSTOMERS_SQL),
     ("dim_date", CS.DIM_DATE_SQL),
