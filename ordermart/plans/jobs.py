@@ -457,7 +457,7 @@ def clean_new_files(spark: SparkSession, d: str) -> DataFrame:
 
 def _table_stream(spark: SparkSession, d: str, name: str, schema=None) -> DataFrame:
     schema = schema or read_table(spark, d, name).schema
-    return ST.read_feed_stream(spark, d, schema, glob=f"{name}.parquet", max_files_per_trigger=1)
+    return ST.read_feed_stream(spark, d, schema, glob=f"{name}.parquet", max_files_per_trigger=64)
 
 
 def stream_typed_ingest(spark: SparkSession, d: str) -> DataFrame:

@@ -67,9 +67,11 @@ def write_to_warehouse(
         path = f"{base_path.rstrip('/')}/{name}"
         keys = TABLE_KEYS.get(name, [])
         if name == "fact_sales" and partition_fact:
-            # Cluster each month's rows into one write task and sort them by key inside it.
-            out = df.repartition("order_year", "order_month") if sort_by_key else df
-            store_table(out, path, fmt, ["order_year", "order_month"], keys if sort_by_key else None)
+            # Range-partition by month and key: a busy month is split over many write tasks,
+            # each task writes few month folders, and rows sit in key order within each file.
+            order = ["order_year", "order_month", *keys]
+            out = df.repartitionByRange(*order) if sort_by_key else df
+            store_table(out, path, fmt, ["order_year", "order_month"], order if sort_by_key else None)
         elif sort_by_key and keys:
             store_table(df.orderBy(*keys), path, fmt)
         else:
