@@ -38,7 +38,7 @@ from ..functions.text import null_if_missing, text_to_double
 from ..schema import EXPORT_COLUMNS, FEED_COLUMNS, TABLE_KEYS, WAREHOUSE_TABLES
 from ..sources.csv_files import write_csv
 from ..sources.run_log import append_run_record
-from ..sources.warehouse import cast_to_declared, declare_warehouse, write_to_warehouse
+from ..sources.warehouse import cast_to_declared, declare_warehouse, read_jdbc, write_jdbc, write_to_warehouse
 
 # Names under which the run log records the cleaning, schema-declaration and star-build stages.
 CLEAN_PIPELINE = "pandas_etl"
@@ -181,8 +181,8 @@ def run_star_pipeline(
     """Build the star schema from clean lines and store each table, replacing earlier copies.
 
     Tables go to ``<warehouse_path>/<table>`` as Parquet (fact split by year and month), ordered by
-    their declared key, or to a database when ``connection_url`` is given. Row counts are read
-    from the stored copies. On failure a record with zero rows is logged and the error raised.
+    their declared key, or to a database when ``connection_url`` is given. Row counts are observed
+    during the writes. On failure a record with zero rows is logged and the error raised.
     """
     start = time.monotonic()
     try:
@@ -190,14 +190,15 @@ def run_star_pipeline(
         if declared_types:
             tables = {n: cast_to_declared(df, n) for n, df in tables.items()}
         if connection_url:
-            from ..sources.warehouse import read_jdbc, write_jdbc
-
             write_jdbc({n: df.orderBy(*TABLE_KEYS[n]) for n, df in tables.items()}, connection_url, connection_properties)
             stored = {n: read_jdbc(spark, connection_url, n, connection_properties) for n in tables}
+            detail = {n: stored[n].count() for n in WAREHOUSE_TABLES}
         else:
-            paths = write_to_warehouse(tables, warehouse_path)
+            # Row counts are observed while the tables are written: no extra pass per table.
+            detail: dict[str, int] = {}
+            paths = write_to_warehouse(tables, warehouse_path, row_counts=detail)
             stored = {n: spark.read.parquet(p) for n, p in paths.items()}
-        detail = {n: stored[n].count() for n in WAREHOUSE_TABLES}
+            detail = {n: detail[n] for n in WAREHOUSE_TABLES}
     except Exception as exc:
         if run_log_path:
             append_run_record(

@@ -15,7 +15,7 @@ parameters through ``spark.sql``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -37,10 +37,17 @@ def store_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    observation: Observation | None = None,
 ) -> None:
-    """Write ``df`` to ``path`` in format ``fmt``, replacing any earlier copy."""
+    """Write ``df`` to ``path`` in format ``fmt``, replacing any earlier copy.
+
+    With ``observation`` the rows written are counted during the write itself (no extra job).
+    The count is taken after any sort, since a range-partitioned sort samples its input first.
+    """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
+    if observation is not None:
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true").option("escape", '"')
@@ -55,27 +62,32 @@ def write_to_warehouse(
     fmt: str = "parquet",
     partition_fact: bool = True,
     sort_by_key: bool = True,
+    row_counts: dict[str, int] | None = None,
 ) -> dict[str, str]:
     """Store each table as ``<base_path>/<name>``, replacing earlier copies; returns the paths.
 
     Tables are ordered by their declared key before writing. The fact is split into folders by
     ``order_year`` and ``order_month`` when ``partition_fact`` is set, which lets later reports
-    prune whole months.
+    prune whole months. When ``row_counts`` is given it receives the rows written per table,
+    observed during the writes.
     """
     paths = {}
     for name, df in tables.items():
         path = f"{base_path.rstrip('/')}/{name}"
         keys = TABLE_KEYS.get(name, [])
+        obs = Observation(f"rows_{name}") if row_counts is not None else None
         if name == "fact_sales" and partition_fact:
             # Range-partition by month and key: a busy month is split over many write tasks,
             # each task writes few month folders, and rows sit in key order within each file.
             order = ["order_year", "order_month", *keys]
             out = df.repartitionByRange(*order) if sort_by_key else df
-            store_table(out, path, fmt, ["order_year", "order_month"], order if sort_by_key else None)
+            store_table(out, path, fmt, ["order_year", "order_month"], order if sort_by_key else None, obs)
         elif sort_by_key and keys:
-            store_table(df.orderBy(*keys), path, fmt)
+            store_table(df.orderBy(*keys), path, fmt, observation=obs)
         else:
-            store_table(df, path, fmt)
+            store_table(df, path, fmt, observation=obs)
+        if obs is not None:
+            row_counts[name] = int(obs.get["rows"])
         paths[name] = path
     return paths
 
