@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, used by the tests as an independent oracle.
+"""Expected-result SQL (DuckDB dialect) for the reports, used by the tests as an independent check.
 
 Each constant runs over views named like the stored tables (``wh_fact_sales``, ``wh_dim_products``,
 ``wh_dim_customers``, ``wh_dim_date``) and states what the matching report returns, written the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning, used by the tests as an independent oracle.
+"""Expected-result SQL (DuckDB dialect) for the cleaning, used by the tests as an independent check.
 
 It restates the cleaning over a view named ``order_lines_raw`` with a different technique from the
 Spark plan: dates are taken apart with named regular-expression groups and assembled with

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, over the same tables, as multisets of rows."""
+"""Each query against its expected-result SQL in DuckDB, over the same tables, as multisets of rows."""
 
 import pytest
 

@@ -28,7 +28,7 @@ def test_clean_pipeline_writes_after_the_gate(spark, odd, tmp_dir):
     back = read_csv(spark, out, schema=staged.schema)
     assert back.count() == staged.count()
     rec = _log(spark, log)[-1]
-    assert (rec.pipeline, rec.status, rec.rows_processed, rec.rows_in) == ("pandas_etl", "success", staged.count(), raw.count())
+    assert (rec.pipeline, rec.status, rec.rows_processed, rec.rows_in) == (P.CLEAN_PIPELINE, "success", staged.count(), raw.count())
 
 
 def test_failed_gate_saves_nothing_and_logs(spark, tmp_dir):
@@ -53,12 +53,12 @@ def test_full_etl_runs_three_stages(spark, odd, tmp_dir):
 
     results = P.run_full_etl(spark, raw, p("clean"), p("wh"), p("stage"), p("log"), "ordermart_test_etl")
     assert [(r.pipeline, r.status) for r in results] == [
-        ("pandas_etl", "success"), ("load_neon_db", "success"), ("pyspark_etl", "success"),
+        (P.CLEAN_PIPELINE, "success"), (P.SCHEMA_PIPELINE, "success"), (P.STAR_PIPELINE, "success"),
     ]
     clean_rows = results[0].rows_processed
     assert results[2].rows_detail["fact_sales"] == clean_rows
     assert spark.table("ordermart_test_etl.fact_sales").count() == clean_rows
-    assert [r.pipeline for r in _log(spark, p("log"))] == ["pandas_etl", "load_neon_db", "pyspark_etl"]
+    assert [r.pipeline for r in _log(spark, p("log"))] == [P.CLEAN_PIPELINE, P.SCHEMA_PIPELINE, P.STAR_PIPELINE]
 
 
 def test_full_etl_stops_at_failed_cleaning(spark, tmp_dir):
@@ -67,7 +67,7 @@ def test_full_etl_stops_at_failed_cleaning(spark, tmp_dir):
         return os.path.join(tmp_dir, name)
 
     results = P.run_full_etl(spark, raw, p("clean"), p("wh"), p("stage"), p("log"))
-    assert [(r.pipeline, r.status, r.rows_processed) for r in results] == [("pandas_etl", "failure", 1)]
+    assert [(r.pipeline, r.status, r.rows_processed) for r in results] == [(P.CLEAN_PIPELINE, "failure", 1)]
     assert not os.path.exists(p("wh"))
 
 
