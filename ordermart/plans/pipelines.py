@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from ..operators.clean import (
     type_raw_columns,
 )
 from ..operators.features import cast_dates, feature_engineering
-from ..operators.quality import QualityGateError, enforce_quality_gate, quality_report
+from ..operators.quality import QualityGateError, gate_failures, quality_measures
 from ..operators.star import build_star
 from ..functions.dates import parse_mixed_date
 from ..functions.text import null_if_missing, text_to_double
@@ -142,19 +142,28 @@ def run_clean_pipeline(
 ) -> tuple[DataFrame, StageResult]:
     """Clean the raw lines, gate them, and replace the clean CSV output at ``output_path``.
 
-    The clean lines are staged once as Parquet at ``staging_path``; the gate runs on that copy
-    before anything is written to ``output_path``. A broken rule raises
+    The clean lines are staged once as Parquet at ``staging_path``; the gate's counts are
+    observed during that write, and nothing is written to ``output_path`` unless they are all
+    zero. A broken rule raises
     :class:`~ordermart.operators.quality.QualityGateError` after logging a failure record whose
     ``rows_processed`` is the input row count. Returns the staged clean lines and the result.
     """
     start = time.monotonic()
     rows_in = raw.count()
     try:
-        clean_lines(raw, approx_medians).write.mode("overwrite").parquet(staging_path)
+        # The gate's counts and the row count are observed while the clean lines are staged, so
+        # checking them costs no extra pass; the output is written only if every count is zero.
+        clean = clean_lines(raw, approx_medians)
+        measures, names = quality_measures(clean)
+        gate = Observation("clean_gate")
+        clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).write.mode("overwrite").parquet(staging_path)
+        measured = gate.get
+        failures = gate_failures(measured, names)
+        if failures:
+            raise QualityGateError(f"quality rules broken: {failures}")
         staged = spark.read.parquet(staging_path)
-        enforce_quality_gate(quality_report(staged))
         write_csv(staged, output_path)
-        rows_out = staged.count()
+        rows_out = int(measured["_rows"])
     except Exception as exc:
         if run_log_path:
             append_run_record(
