@@ -112,3 +112,37 @@ def merge_dimension(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Stored dimension rows of keys absent from ``new``, plus every row of ``new``, each once."""
     typed = new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
     return _replace_keys(stored, typed, [key]).distinct()
+
+
+MONTH = ["order_year", "order_month"]
+
+
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def months_to_rewrite(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The (order_year, order_month) partitions a fact merge changes: those of the batch rows and
+    those holding stored rows whose (order_id, product_id) the batch restates.
+
+    Only the key and month columns of the stored fact are read, and both sides are reduced to
+    distinct values before they meet.
+    """
+    keys = batch.select("order_id", "product_id").distinct()
+    restated = stored.select("order_id", "product_id", *MONTH).join(keys, ["order_id", "product_id"], "left_semi")
+    return restated.select(*MONTH).unionByName(batch.select(*MONTH)).distinct()
+
+
+def merge_fact_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The new content of the months a merge changes (see :func:`months_to_rewrite`): their
+    stored rows whose key the batch does not restate, plus the batch rows. Every other month is
+    unchanged, so writing these months over the stored ones gives the same table as
+    :func:`merge_fact_sales` without rewriting it whole."""
+    typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
+    months = months_to_rewrite(stored, typed)
+    affected = stored.join(months, _null_safe(stored, months, MONTH), "left_semi")
+    return _replace_keys(affected, typed, ["order_id", "product_id"])

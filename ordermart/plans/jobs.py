@@ -346,11 +346,15 @@ def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 
 def fact_sales_upsert(spark: SparkSession, d: str) -> DataFrame:
-    batch = _staged(spark, S.fact_sales(_clean_dated(spark, d)), "fact-batch")
-    merged = S.merge_fact_sales(_fact(spark, d), batch)
+    stored = _fact(spark, d)
     table = f"{new_work_dir(spark, 'warehouse')}/fact_sales"
-    W.replace_versioned(spark, merged, table)
-    return W.read_versioned(spark, table)
+    # The warehouse starts as a month-partitioned copy of the stored fact.
+    stored.write.partitionBy("order_year", "order_month").parquet(table)
+    current = spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
+    batch = _staged(spark, S.fact_sales(_clean_dated(spark, d)), "fact-batch")
+    changed = S.merge_fact_months(current, batch)
+    W.overwrite_partitions(spark, changed, table, new_work_dir(spark, "fact-merge"), ["order_year", "order_month"])
+    return spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
 
 
 def dim_products_upsert(spark: SparkSession, d: str) -> DataFrame:

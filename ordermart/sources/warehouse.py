@@ -244,3 +244,21 @@ def compare_stored(spark: SparkSession, inputs: dict[str, DataFrame], paths: dic
         n: spark.read.schema(df.schema).parquet(paths[n]).select(*df.columns) for n, df in inputs.items()
     }
     return compare_stored_frames(inputs, stored)
+
+
+def overwrite_partitions(spark: SparkSession, df: DataFrame, table_path: str, staging_path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of ``table_path`` that ``df`` holds rows for.
+
+    ``df`` may read the table itself, so it is first staged at ``staging_path``; the staged copy
+    then overwrites its partitions in dynamic mode, each partition folder being swapped as a whole
+    when the job commits. A merge computed from the stored rows and a batch is idempotent, so a
+    job that stopped part-way is completed by running the same merge again.
+    """
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging_path)
+    staged = spark.read.schema(df.schema).parquet(staging_path).select(*df.columns)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(table_path)
+    )
