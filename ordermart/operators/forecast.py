@@ -44,7 +44,13 @@ def forecast_daily_revenue(fact: DataFrame, horizon: int = 28, z: float = 1.96)
     future = history.sparkSession.range(1, horizon + 1).select(
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("date_key")
     )
-    scored = model.transform(assembler.transform(encoder.transform(_features(future, first))))
+    # The fitted line is applied as a plain column expression: intercept + trend · t + the
+    # coefficient of the day of week (the last day is the baseline the others are measured from).
+    coef = [float(c) for c in model.coefficients]
+    prediction = F.lit(float(model.intercept)) + F.lit(coef[0]) * F.col("t")
+    for dow, c in enumerate(coef[1:]):
+        prediction = prediction + F.when(F.col("dow") == dow, F.lit(c)).otherwise(F.lit(0.0))
+    scored = _features(future, first).withColumn("prediction", prediction)
     return scored.select(
         "date_key",
         F.col("prediction").alias("forecast_revenue"),

@@ -10,7 +10,7 @@ and measured by area under the ROC curve on the held-out part.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
+from ..sources.tables import new_work_dir
 
 BAD_OUTCOMES = ("cancelled", "canceled", "returned")
 GOOD_OUTCOMES = ("delivered",)
@@ -63,11 +64,19 @@ def risk_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def train_return_risk(features: DataFrame, seed: int = 7, test_fraction: float = 0.2):
-    """Fit the pipeline on lines with a known outcome; returns (model, held-out AUC)."""
+def train_return_risk(features: DataFrame, seed: int = 7, test_fraction: float = 0.2, model_path: str | None = None):
+    """Fit the pipeline on lines with a known outcome; returns (model, held-out AUC).
+
+    The fitted model is saved to ``model_path`` (default: a new folder under the session's shared
+    work folder) and read back, which gives a model without its training summary; that summary
+    holds the session, and a model carrying it cannot be shipped to tasks once the session has
+    recorded an observation.
+    """
     known = features.where(F.col("label").isNotNull())
     train, test = known.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model = risk_pipeline().fit(train)
+    path = model_path or new_work_dir(features.sparkSession, "return-risk-model")
+    risk_pipeline().fit(train).write().overwrite().save(path)
+    model = PipelineModel.load(path)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     return model, auc
 

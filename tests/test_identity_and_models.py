@@ -4,6 +4,7 @@ whose answer is known."""
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ordermart.operators.clean import normalize_headers, type_raw_columns
@@ -85,6 +86,10 @@ def test_forecast_recovers_trend_and_weekday_pattern(spark):
 
 
 def test_risk_model_learns_a_planted_signal(spark):
+    # The pipelines record observations in the session; the model must still train after that.
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
     # Made-up lines: paying by "voucher" makes a cancellation likely, other methods rarely.
     rnd = random.Random(5)
     rows = []
