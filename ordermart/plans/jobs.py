@@ -349,7 +349,7 @@ def fact_sales_upsert(spark: SparkSession, d: str) -> DataFrame:
     stored = _fact(spark, d)
     table = f"{new_work_dir(spark, 'warehouse')}/fact_sales"
     # The warehouse starts as a month-partitioned copy of the stored fact.
-    stored.write.partitionBy("order_year", "order_month").parquet(table)
+    stored.repartitionByRange("order_year", "order_month").write.partitionBy("order_year", "order_month").parquet(table)
     current = spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
     batch = _staged(spark, S.fact_sales(_clean_dated(spark, d)), "fact-batch")
     changed = S.merge_fact_months(current, batch)

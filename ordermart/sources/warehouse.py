@@ -254,7 +254,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table_path: str, st
     when the job commits. A merge computed from the stored rows and a batch is idempotent, so a
     job that stopped part-way is completed by running the same merge again.
     """
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging_path)
+    # Range-partitioning by the partition columns makes each task write a contiguous run of
+    # partitions, so a partition gets few files while a large one is still split across tasks.
+    df.repartitionByRange(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging_path)
     staged = spark.read.schema(df.schema).parquet(staging_path).select(*df.columns)
     (
         staged.write.mode("overwrite")
