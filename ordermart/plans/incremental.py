@@ -2,19 +2,19 @@
 
 State lives next to the output: ``<output>/_files`` lists every source file already cleaned and
 the batch that holds its lines. A run takes the lines of files absent from that list, cleans them
-as one batch (medians over that batch), gates them, writes them to ``<output>/batch=<id>`` and
-only then records the files. The batch id is derived from the batch itself (the latest arrival
-time among its files), so a run that stopped after writing but before recording computes the same
-id again and overwrites its partial batch: no line is lost or doubled.
+as one batch (medians over that batch), checks the quality rules while writing them to
+``<output>/batch=<id>``, and only then records the files. The batch id is derived from the batch
+itself (the latest arrival time among its files), so a run that stopped after writing but before
+recording computes the same id again and overwrites its partial batch: no line is lost or doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..operators.quality import enforce_quality_gate, quality_report
+from ..operators.quality import QualityGateError, gate_failures, quality_measures
 from .pipelines import CLEAN_PIPELINE, clean_lines
 from ..sources.run_log import append_run_record
 
@@ -42,14 +42,18 @@ def clean_new_files(
     if latest is not None:
         batch_id = latest.strftime("%Y%m%dT%H%M%S%f")
         batch_path = f"{output_path}/batch={batch_id}"
-        clean_lines(new).write.mode("overwrite").parquet(batch_path)
-        staged = spark.read.parquet(batch_path)
-        enforce_quality_gate(quality_report(staged))
+        clean = clean_lines(new)
+        measures, names = quality_measures(clean)
+        gate = Observation("incremental_gate")
+        clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).write.mode("overwrite").parquet(batch_path)
+        failures = gate_failures(gate.get, names)
+        if failures:
+            raise QualityGateError(f"quality rules broken: {failures}")
         files = new.select("source_file").distinct().withColumn("batch", F.lit(batch_id))
         files.write.mode("append").parquet(f"{output_path}/{_FILES}")
         if run_log_path:
-            rows = staged.count()
-            append_run_record(spark, run_log_path, CLEAN_PIPELINE, 0.0, rows, "success", rows_in=rows)
+            rows = int(gate.get["_rows"])
+            append_run_record(spark, run_log_path, CLEAN_PIPELINE, 0.0, rows, "success", rows_in=new.count())
     return read_clean_batches(spark, output_path)
 
 
