@@ -26,7 +26,7 @@ from ..sources import run_log as RL
 from ..sources import warehouse as W
 from ..sources.csv_files import read_csv, write_csv
 from ..sources.csv_text import header_fields, scan_csv_text
-from ..sources.tables import new_work_dir, read_order_lines, read_table
+from ..sources.tables import new_work_dir, read_order_lines, read_table, work_root
 from . import incremental as INC
 from . import pipelines as P
 
@@ -282,8 +282,12 @@ def raw_kpis(spark: SparkSession, d: str) -> DataFrame:
 
 
 def raw_top_products(spark: SparkSession, d: str) -> DataFrame:
-    lines = _clean_dated(spark, d)
-    return R.top_products(S.fact_sales(lines), S.dim_products(lines), 10)
+    # The fact and the dimension both come from the clean lines; the columns they need are
+    # checkpointed once to the shared folder so the cleaning is not computed once per join side.
+    work_root(spark)
+    cols = ["order_id", "product_id", "product_name", "category", "subcategory", "product_brand", "quantity", "total_revenue"]
+    lines = _clean_dated(spark, d).select(*cols).checkpoint()
+    return R.top_products(lines, S.dim_products(lines), 10)
 
 
 # --- run log ----------------------------------------------------------------------------------
