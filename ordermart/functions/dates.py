@@ -46,10 +46,15 @@ DATE_FORMATS: list[tuple[str, list[str]]] = [
 ]
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def _parse(s: Column, fmt: str) -> Column:
-    # The session time zone is applied on parse and removed again by the cast, so the result is
-    # the written wall-clock time.
-    return F.try_to_timestamp(s, F.lit(fmt + TIME_SUFFIX)).cast("timestamp_ntz")
+    # The text is read with an explicit +0000 offset and the instant is turned back into a
+    # wall-clock time by counting microseconds from the epoch, so the result is the written time
+    # whatever the session time zone (a local time inside a daylight-saving gap stays as written).
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit(fmt + TIME_SUFFIX + " xx"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def parse_mixed_date(c: str | Column, formats: list[tuple[str, list[str]]] | None = None) -> Column:

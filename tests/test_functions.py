@@ -89,3 +89,14 @@ def test_round_cents_matches_rint(spark, value, expected):
 def test_number_format(spark, value, plain, money):
     assert one(spark, whole_number_text(F.col("v")), value, "v double") == plain
     assert one(spark, dollar_text(F.col("v")), value, "v double") == money
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on 2024-03-10 does not exist in New York (clocks jump from 02:00 to 03:00).
+        assert one(spark, parse_mixed_date(F.col("v")), "2024-03-10 02:30") == dt.datetime(2024, 3, 10, 2, 30)
+        assert one(spark, parse_mixed_date(F.col("v")), "10/03/2024 02:30:15Z") == dt.datetime(2024, 3, 10, 2, 30, 15)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
