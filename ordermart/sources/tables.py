@@ -22,17 +22,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# Inputs with fewer splits than this count as small: only they are spread and cached.
+SMALL_INPUT_SPLITS = 64
+
+
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks (default: the session's parallelism).
+    """Spread a small input over at least ``min_partitions`` tasks (default: the session's
+    parallelism, at most :data:`SMALL_INPUT_SPLITS`).
 
     Cleaning is CPU-bound (pattern matching and date parsing on every value), so an input stored
-    as a few large splits would leave most cores idle. Such an input is small by construction (it
-    fits in a few splits), so it is spread round-robin and cached (memory, then disk). The cache
-    keeps the optimizer from pushing the costly filters back below the spread, and the same input
-    read again in the session reuses it, since Spark matches cached plans. A large input already
-    has more splits than cores and passes through unchanged: no shuffle, no cache.
+    as a few large splits would leave most cores idle. An input with fewer splits than that target
+    is small by construction (a few splits of at most ``spark.sql.files.maxPartitionBytes``
+    each), so it is spread round-robin and cached (memory, then disk). The cache keeps the
+    optimizer from pushing the costly filters back below the spread, and the same input read again
+    in the session reuses it, since Spark matches cached plans. Any larger input passes through
+    unchanged: no shuffle, no cache.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_SPLITS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
