@@ -8,7 +8,6 @@ shared work folder (``spark.checkpoint.dir``) and return what they stored, read
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import audit as A
 from ..operators import clean as C

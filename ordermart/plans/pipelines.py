@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from ..operators.clean import (
     REQUIRED_COLUMNS,
     drop_missing_keys,
-    filter_nonnegative_price,
     filter_positive_quantity,
     handle_missing_values,
     imputation_medians,
@@ -35,7 +34,7 @@ from ..operators.quality import QualityGateError, gate_failures, quality_measure
 from ..operators.star import build_star
 from ..functions.dates import parse_mixed_date
 from ..functions.text import null_if_missing, text_to_double
-from ..schema import EXPORT_COLUMNS, FEED_COLUMNS, TABLE_KEYS, WAREHOUSE_TABLES
+from ..schema import TABLE_KEYS, WAREHOUSE_TABLES
 from ..sources.csv_files import write_csv
 from ..sources.run_log import append_run_record
 from ..sources.warehouse import cast_to_declared, declare_warehouse, read_jdbc, write_jdbc, write_to_warehouse
@@ -289,9 +288,3 @@ def stage_results_frame(spark: SparkSession, results: list[StageResult]) -> Data
     )
     rows = [(i, r.pipeline, r.status, int(r.rows_processed)) for i, r in enumerate(results, start=1)]
     return spark.createDataFrame(rows, schema)
-
-
-def raw_columns_in_order(df: DataFrame) -> list[str]:
-    """Export and feed columns of ``df`` in their standard order, then any others."""
-    known = [c for c in EXPORT_COLUMNS + FEED_COLUMNS if c in df.columns]
-    return known + [c for c in df.columns if c not in known]

@@ -4,7 +4,6 @@ hand. All names, addresses and values in the export are made up for the test."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermart.operators import features as FE
 from ordermart.operators import quality as Q
