@@ -185,6 +185,8 @@ def report_json(
     fact: DataFrame, products: DataFrame, customers: DataFrame, k: int = 10
 ) -> DataFrame:
     """Rows of the four reports as JSON objects: float money, integer counts, ISO dates, nulls kept."""
+    # Positions: daily rows are numbered in date order in one task, which is bounded by the
+    # number of calendar days with sales (a few thousand), not by the number of sales.
     reports = {
         "kpis": kpis(fact).withColumn("_pos", F.lit(1)),
         "sales_by_day": sales_by_day(fact).withColumn("_pos", F.row_number().over(Window.orderBy("date"))),
