@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .columns import word_count
+from .columns import free_name, word_count
 
 # Expected copies are whole multiples of 1 / UNIT, so that sums don't depend on their order.
 UNIT_BITS = 20
@@ -106,10 +106,11 @@ def mix_sources(docs: DataFrame, total_share: float = 1.5, most_copies: float =
 
 def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
     """The mix itself: every column of ``docs``, each document as often as it was drawn."""
-    drawn = mix_sources(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
+    key, copy = free_name(docs, "drawn_id"), free_name(docs, "copy_no")
+    drawn = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copy))
     return (
-        docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        docs.join(drawn, F.col("doc_id").eqNullSafe(F.col(key)))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy))))
         .select(*docs.columns)
     )
 
