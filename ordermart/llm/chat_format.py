@@ -182,10 +182,15 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("conv_id", pa.int64()), ("turn_no", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("action", pa.string()), ("rendered", pa.string())])
+        out: list[dict] = []
         for conv_id, rows in conversations(batches):
             piece = list(rows)
             start, end = borders.get((piece[0]["part"], conv_id), (START, None))
-            yield pa.RecordBatch.from_pylist(repaired(conv_id, piece, start, end), schema)
+            out += repaired(conv_id, piece, start, end)
+            if len(out) >= 1000:
+                yield pa.RecordBatch.from_pylist(out, schema)
+                out = []
+        yield pa.RecordBatch.from_pylist(out, schema)
 
     return placed.mapInArrow(write, OUTPUT)
 
