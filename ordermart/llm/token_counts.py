@@ -135,7 +135,7 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizer_file: str
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    counted = count_tokens(docs, tokenizer_file, new_work_dir(spark, "token-counts"))
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
+    counted = count_tokens(docs, tokenizer_file, new_work_dir(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
