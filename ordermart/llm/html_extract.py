@@ -44,6 +44,7 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 # A node is removed below this importance, on hosts with at least so many pages that have the node.
 THRESHOLD = 0.4
 LEAST_PAGES = 20
+SLICES = 64
 
 
 def blocks(html: str | None) -> Iterator[tuple[str, str, bool]]:
@@ -155,9 +156,11 @@ def extract_text(pages: DataFrame, threshold: float = THRESHOLD, least_pages: in
         .where((F.col("n_pages") >= least_pages) & (F.col("importance") < threshold))
         .groupBy(F.col("host").alias("site")).agg(F.collect_set("path").alias("removed"))
     )
-    site, paths = (free_name(pages, n) for n in ("site", "removed"))
-    keyed = pages.withColumn(site, site_of(F.col("url")))
-    joined = keyed.join(removed.withColumnsRenamed({"site": site, "removed": paths}), site, "left")
+    # A large site is dealt out to SLICES tasks; its few removed nodes are repeated for each.
+    site, part, paths = (free_name(pages, n) for n in ("site", "slice", "removed"))
+    keyed = pages.withColumns({site: site_of(F.col("url")), part: F.pmod(F.xxhash64("url", "html"), F.lit(SLICES)).cast("int")})
+    repeated = removed.select(F.col("site").alias(site), F.col("removed").alias(paths), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias(part))
+    joined = keyed.join(repeated, [site, part], "left")
 
     def main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +168,7 @@ def extract_text(pages: DataFrame, threshold: float = THRESHOLD, least_pages: in
             for html, off in zip(batch.column("html"), batch.column(paths), strict=True):
                 drop = set(off.as_py() or ())
                 texts.append(" ".join(text for path, text, main in blocks(html.as_py()) if main or path not in drop))
-            kept = [n for n in batch.schema.names if n not in (site, paths)]
+            kept = [n for n in batch.schema.names if n not in (site, part, paths)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     return joined.mapInArrow(main_text, pages.withColumn("text", F.lit("")).schema)
