@@ -44,3 +44,22 @@ def free_name(docs: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def in_bitmap(rows: DataFrame, value: Column, keys: DataFrame, bits: int = 22) -> DataFrame:
+    """The rows whose 64-bit ``value`` is among the column ``key`` of ``keys``, and by chance a few more.
+
+    Both are reduced to ``bits`` bits and looked up in a bitmap of that many places. Its size is fixed (at
+    most 2 ** (bits - 6) rows of 64 places), so it is broadcast whatever the number of keys; use it
+    before a join on the same key, to shuffle few rows that find no partner.
+    """
+    slot, held = free_name(rows, "bitmap_slot"), free_name(rows, "bitmap_bits")
+    low = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
+    bitmap = keys.groupBy(F.shiftright(low, 6).alias(slot)).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 AS int))")).alias(held))
+    mine = value.bitwiseAND(F.lit((1 << bits) - 1))
+    return (
+        rows.withColumn(slot, F.shiftright(mine, 6))
+        .join(F.broadcast(bitmap), slot)
+        .where(F.getbit(F.col(held), value.bitwiseAND(F.lit(63)).cast("int")) == 1)
+        .select(*rows.columns)
+    )
