@@ -4,8 +4,9 @@ A document is the set of its word shingles. Documents with equal sets are one cl
 and only one of each class goes on. Its hash minima are grouped into bands, and documents that agree in
 a whole band are candidates. They are compared in two passes, so that large groups of copies are
 never paired with each other: first every document with its most similar earlier one, and then
-only those that the links found so far leave in different groups. Sketches of one bit per
-minimum rule out most unlike pairs; the links that remain are confirmed on the full sets.
+only those that the links found so far leave in different groups. Sketches rule out most unlike pairs:
+one bit per minimum, and the parity of the shingles in each of 512 classes, which can't differ
+in more classes than the sets differ in shingles. What remains is confirmed on the full sets.
 
 Groups are connected components, found by large-star and small-star steps in turn.
 """
@@ -19,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -33,6 +34,9 @@ ROWS = 6
 MINIMA = BANDS * ROWS
 # A sketch may be so many standard deviations away from what the threshold lets expect.
 MARGIN = 5
+# Close copies agree in most bands, so the first pass looks at some of them only.
+FIRST_BANDS = 6
+PARITY_BITS = 512
 CHUNK = 512
 
 
@@ -76,7 +80,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: ``n_shingles``, ``digest`` of the set, ``bands`` (a key each) and ``sketch`` (a bit per minimum)."""
+    """Per document: ``n_shingles``, ``digest`` of the set, ``bands`` (a key each) and ``sketch`` (a bit per minimum, then the parities)."""
     fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.string()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +95,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
                         keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
                         keys ^= keys >> np.uint64(29)
-                    bits = np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31))
+                    parity = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                    bits = np.packbits(np.concatenate([(least * np.uint32(0x9E3779B1)) >> np.uint32(31), parity]).astype(np.uint8))
                     row |= {"digest": xxh3_128_hexdigest(shingles.tobytes()), "bands": keys.view(np.int64), "sketch": bits.view(np.int64)}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
@@ -166,44 +171,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     work_root(docs.sparkSession)  # checkpoints need the session's shared folder
     signed = signatures(docs, shingle_words).checkpoint()
-    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("d"))
-    bands = classes.select("d.doc_id", "d.n_shingles", "d.sketch", F.explode("d.bands").alias("band")).checkpoint()
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("d")).select("digest", "d.*").checkpoint()
+    bands = classes.select("doc_id", F.posexplode("bands").alias("band_no", "band"))
+    shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    signs = classes.select("doc_id", "n_shingles", "sketch")
+    members = bands.join(shared, "band").join(signs, "doc_id").checkpoint()
 
-    # Bits in which two sketches differ, at most.
+    def differ(first: int, last: int) -> Column:
+        words = [F.bit_count(F.get("x.sketch", F.lit(k)).bitwiseXOR(F.get("y.sketch", F.lit(k)))) for k in range(first, last)]
+        return sum(words[1:], words[0])
+
+    # Bits in which the sketches of minima differ, at most, and shingles that only one set has.
     apart = (1 - percent / 100) / 2
-    most = F.lit(math.ceil(MINIMA * apart + MARGIN * math.sqrt(MINIMA * apart * (1 - apart))))
-    differ = sum((F.bit_count(F.get(F.col("x.sketch"), k).bitwiseXOR(F.get(F.col("y.sketch"), k))) for k in range(MINIMA // 64)), F.lit(0))
+    most = math.ceil(MINIMA * apart + MARGIN * math.sqrt(MINIMA * apart * (1 - apart)))
+    n_both = F.col("x.n_shingles") + F.col("y.n_shingles")
     similar = (
-        (F.col("x.doc_id") < F.col("y.doc_id")) & (differ <= most)
-        & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
+        (F.col("x.doc_id") < F.col("y.doc_id")) & (differ(0, MINIMA // 64) <= most)
+        & (differ(MINIMA // 64, (MINIMA + PARITY_BITS) // 64) * (100 + percent) <= n_both * (100 - percent))
     )
 
-    firsts = bands.groupBy("band").agg(F.min_by(F.struct("doc_id", "n_shingles", "sketch"), "doc_id").alias("f"), F.count(F.lit(1)).alias("n"))
-    firsts = firsts.where("n > 1").select("band", "f.*")
+    some = members.where(F.col("band_no") < FIRST_BANDS)
+    firsts = some.where("doc_id = first")
     closest = (
-        firsts.alias("x").join(bands.alias("y"), (F.col("x.band") == F.col("y.band")) & similar)
-        .groupBy(F.col("y.doc_id").alias("b")).agg(F.min_by("x.doc_id", F.struct(differ, F.col("x.doc_id"))).alias("a"))
+        firsts.alias("x").join(some.alias("y"), (F.col("x.band") == F.col("y.band")) & similar)
+        .groupBy(F.col("y.doc_id").alias("b")).agg(F.min_by("x.doc_id", F.struct(differ(0, MINIMA // 64), F.col("x.doc_id"))).alias("a"))
         .select("a", "b").checkpoint()
     )
     links = confirmed(closest, docs, shingle_words, percent).checkpoint()
 
-    groups = connected_components(links)
-    shared = firsts.select(F.col("band").alias("key"))
     grouped = (
-        bands.join(shared, F.col("band") == F.col("key"), "left_semi")
-        .join(groups, F.col("doc_id") == F.col("id"), "left")
+        members.join(connected_components(links), F.col("doc_id") == F.col("id"), "left")
         .select("band", "doc_id", "n_shingles", "sketch", F.coalesce("component", "doc_id").alias("group"))
         .checkpoint()
     )
     others = (
-        grouped.alias("x").join(grouped.alias("y"), (F.col("x.band") == F.col("y.band")) & similar & (F.col("x.group") != F.col("y.group")))
+        grouped.alias("x").join(grouped.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") != F.col("y.group")) & similar)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(closest, ["a", "b"], "left_anti").checkpoint()
     )
     links = links.unionByName(confirmed(others, docs, shingle_words, percent))
 
     components = connected_components(links)
-    heads = classes.select("digest", F.col("d.doc_id").alias("head")).join(components, F.col("head") == F.col("id"), "left")
+    heads = classes.select("digest", F.col("doc_id").alias("head")).join(components, F.col("head") == F.col("id"), "left")
     heads = heads.select("digest", F.coalesce("component", "head").alias("component_id"))
     found = signed.join(heads, "digest", "left").withColumn(
         "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
