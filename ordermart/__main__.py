@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="run one report or audit over a table folder")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--tables", required=True)
-    report.add_argument("--out", default=None, help="write the result here instead of printing it")
+    report.add_argument("--out", required=True, help="folder for the result")
     report.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
 
     ingest = sub.add_parser("stream-ingest", help="append newly arrived export files, typed, to a landing table")
@@ -72,12 +72,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)
-        if args.out:
-            writer = df.write.mode("overwrite")
-            writer = writer.option("header", "true") if args.format == "csv" else writer
-            writer.format(args.format).save(args.out)
-        else:
-            df.show(50, truncate=False)
+        writer = df.write.mode("overwrite")
+        writer = writer.option("header", "true") if args.format == "csv" else writer
+        writer.format(args.format).save(args.out)
         return 0
     if args.command == "stream-ingest":
         from .schema import raw_feed_schema

@@ -61,14 +61,13 @@ def approx_median(df: DataFrame, column: str, alias: str, accuracy: int = 10000)
     return df.agg(F.percentile_approx(F.col(column).cast("double"), 0.5, accuracy).alias(alias))
 
 
-def approx_daily_orders(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per day (HyperLogLog++ with the given relative standard deviation).
+def approx_daily_orders(fact: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct orders per day from a sketch of ``2 ** log_buckets`` registers.
 
-    At ``relative_sd=0.01`` a 5% error is five standard deviations away.
+    The sketch is exact for small days; at 14 its standard error is below 1 % on large ones.
     """
-    return fact.groupBy("date_key").agg(
-        F.approx_count_distinct("order_id", relative_sd).cast("bigint").alias("orders_approx")
-    )
+    sketch = F.hll_sketch_agg("order_id", log_buckets)
+    return fact.groupBy("date_key").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("orders_approx"))
 
 
 def label_variants(

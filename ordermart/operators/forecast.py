@@ -53,7 +53,7 @@ def forecast_daily_revenue(fact: DataFrame, horizon: int = 28, z: float = 1.96)
     scored = _features(future, first).withColumn("prediction", prediction)
     return scored.select(
         "date_key",
-        F.col("prediction").alias("forecast_revenue"),
+        F.greatest("prediction", F.lit(0.0)).alias("forecast_revenue"),
         F.greatest(F.col("prediction") - F.lit(z * sigma), F.lit(0.0)).alias("lower"),
-        (F.col("prediction") + F.lit(z * sigma)).alias("upper"),
+        F.greatest(F.col("prediction") + F.lit(z * sigma), F.lit(0.0)).alias("upper"),
     ).orderBy("date_key")

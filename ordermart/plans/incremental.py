@@ -3,30 +3,29 @@
 State lives next to the output: ``<output>/_files`` lists every source file already cleaned and
 the batch that holds its lines. A run takes the lines of files absent from that list, cleans them
 as one batch (medians over that batch), checks the quality rules while writing them to
-``<output>/batch=<id>``, and only then records the files. The batch id is derived from the batch
-itself (the latest arrival time among its files), so a run that stopped after writing but before
-recording computes the same id again and overwrites its partial batch: no line is lost or doubled.
+``<output>/batch=<id>``, and only then records the files. Batches are
+numbered from the last recorded one, so a run that stopped after writing but before
+recording takes the same number again and overwrites its partial batch: no line is lost or doubled.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.quality import QualityGateError, gate_failures, quality_measures
 from .pipelines import CLEAN_PIPELINE, clean_lines
 from ..sources.run_log import append_run_record
+from ..sources.tables import read_if_stored
 
 _FILES = "_files"
 
 
 def processed_files(spark: SparkSession, output_path: str) -> DataFrame | None:
     """The files already cleaned into ``output_path``, or None before the first run."""
-    try:
-        return spark.read.parquet(f"{output_path}/{_FILES}")
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, f"{output_path}/{_FILES}")
 
 
 def clean_new_files(
@@ -35,25 +34,33 @@ def clean_new_files(
     output_path: str,
     run_log_path: str | None = None,
 ) -> DataFrame:
-    """Clean the lines of files not cleaned before, append them, and return all clean lines."""
+    """Clean the lines of files not cleaned before, append them, and return all clean lines.
+
+    A run with new files logs a record, whether it succeeds or fails.
+    """
+    start = time.monotonic()
     done = processed_files(spark, output_path)
     new = raw if done is None else raw.join(done.select("source_file").distinct(), "source_file", "left_anti")
-    latest = new.agg(F.max("received_at").alias("m")).collect()[0]["m"]
-    if latest is not None:
-        batch_id = latest.strftime("%Y%m%dT%H%M%S%f")
-        batch_path = f"{output_path}/batch={batch_id}"
-        clean = clean_lines(new)
-        measures, names = quality_measures(clean)
-        gate = Observation("incremental_gate")
-        clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).write.mode("overwrite").parquet(batch_path)
-        failures = gate_failures(gate.get, names)
-        if failures:
-            raise QualityGateError(f"quality rules broken: {failures}")
-        files = new.select("source_file").distinct().withColumn("batch", F.lit(batch_id))
-        files.write.mode("append").parquet(f"{output_path}/{_FILES}")
+    rows_in = new.count()
+    if rows_in or done is None:
+        last = None if done is None else done.agg(F.max("batch")).first()[0]
+        batch = 1 if last is None else last + 1
+        try:
+            clean = clean_lines(new)
+            measures, names = quality_measures(clean)
+            gate = Observation("incremental_gate")
+            clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).write.mode("overwrite").parquet(f"{output_path}/batch={batch}")
+            failures = gate_failures(gate.get, names)
+            if failures:
+                raise QualityGateError(f"quality rules broken: {failures}")
+            files = new.select("source_file").distinct().withColumn("batch", F.lit(batch))
+            files.write.mode("append").parquet(f"{output_path}/{_FILES}")
+        except Exception as exc:
+            if run_log_path:
+                append_run_record(spark, run_log_path, CLEAN_PIPELINE, time.monotonic() - start, 0, "failure", rows_in=rows_in, error=str(exc))
+            raise
         if run_log_path:
-            rows = int(gate.get["_rows"])
-            append_run_record(spark, run_log_path, CLEAN_PIPELINE, 0.0, rows, "success", rows_in=new.count())
+            append_run_record(spark, run_log_path, CLEAN_PIPELINE, time.monotonic() - start, int(gate.get["_rows"]), "success", rows_in=rows_in)
     return read_clean_batches(spark, output_path)
 
 
@@ -63,4 +70,6 @@ def read_clean_batches(spark: SparkSession, output_path: str) -> DataFrame:
     if done is None:
         raise FileNotFoundError(f"nothing cleaned yet under {output_path}")
     batches = [r["batch"] for r in done.select("batch").distinct().collect()]
+    if not batches:  # the only batch so far had no files
+        return spark.read.parquet(f"{output_path}/batch=1").drop("batch")
     return spark.read.parquet(*[f"{output_path}/batch={b}" for b in batches]).drop("batch")

@@ -26,7 +26,6 @@ from ..sources import warehouse as W
 from ..sources.csv_files import read_csv, write_csv
 from ..sources.csv_text import header_fields, scan_csv_text
 from ..sources.tables import new_work_dir, read_order_lines, read_table, work_root
-from . import incremental as INC
 from . import pipelines as P
 
 
@@ -351,13 +350,11 @@ def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 def fact_sales_upsert(spark: SparkSession, d: str) -> DataFrame:
     stored = _fact(spark, d)
     table = f"{new_work_dir(spark, 'warehouse')}/fact_sales"
-    # The warehouse starts as a month-partitioned copy of the stored fact.
-    stored.repartitionByRange("order_year", "order_month").write.partitionBy("order_year", "order_month").parquet(table)
-    current = spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
+    W.replace_months(spark, stored, table)  # the warehouse starts as a copy of the stored fact
+    current = W.read_months(spark, table, stored.schema)
     batch = _staged(spark, S.fact_sales(_clean_dated(spark, d)), "fact-batch")
-    changed = S.merge_fact_months(current, batch)
-    W.overwrite_partitions(spark, changed, table, new_work_dir(spark, "fact-merge"), ["order_year", "order_month"])
-    return spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
+    W.replace_months(spark, S.merge_fact_months(current, batch), table, S.months_to_rewrite(current, batch))
+    return W.read_months(spark, table, stored.schema)
 
 
 def dim_products_upsert(spark: SparkSession, d: str) -> DataFrame:
@@ -454,17 +451,13 @@ def full_etl(spark: SparkSession, d: str) -> DataFrame:
     return P.stage_results_frame(spark, results)
 
 
-def clean_new_files(spark: SparkSession, d: str) -> DataFrame:
-    work = new_work_dir(spark, "incremental")
-    return INC.clean_new_files(spark, _raw(spark, d), f"{work}/clean", f"{work}/run_log")
-
-
 # --- streams ----------------------------------------------------------------------------------
 
 
 def _table_stream(spark: SparkSession, d: str, name: str, schema=None) -> DataFrame:
     schema = schema or read_table(spark, d, name).schema
-    return ST.read_feed_stream(spark, d, schema, glob=f"{name}.parquet", max_files_per_trigger=64)
+    # As a pattern, the path matches a single file as well as a folder of files.
+    return ST.read_feed_stream(spark, f"{d.rstrip('/')}/{name}[.]parquet", schema, max_files_per_trigger=64)
 
 
 def stream_typed_ingest(spark: SparkSession, d: str) -> DataFrame:

@@ -37,6 +37,7 @@ from ..functions.text import null_if_missing, text_to_double
 from ..schema import TABLE_KEYS, WAREHOUSE_TABLES
 from ..sources.csv_files import write_csv
 from ..sources.run_log import append_run_record
+from ..sources.tables import work_root
 from ..sources.warehouse import cast_to_declared, declare_warehouse, read_jdbc, write_jdbc, write_to_warehouse
 
 # Names under which the run log records the cleaning, schema-declaration and star-build stages.
@@ -131,6 +132,14 @@ class StageResult:
     error: str | None = None
 
 
+class StageError(RuntimeError):
+    """A stage failed after reading ``rows_in`` rows; the cause is chained."""
+
+    def __init__(self, message: str, rows_in: int) -> None:
+        super().__init__(message)
+        self.rows_in = rows_in
+
+
 def run_clean_pipeline(
     spark: SparkSession,
     raw: DataFrame,
@@ -141,25 +150,26 @@ def run_clean_pipeline(
 ) -> tuple[DataFrame, StageResult]:
     """Clean the raw lines, gate them, and replace the clean CSV output at ``output_path``.
 
-    The clean lines are staged once as Parquet at ``staging_path``; the gate's counts are
-    observed during that write, and nothing is written to ``output_path`` unless they are all
-    zero. A broken rule raises
-    :class:`~ordermart.operators.quality.QualityGateError` after logging a failure record whose
-    ``rows_processed`` is the input row count. Returns the staged clean lines and the result.
+    The clean lines are checkpointed and checked first; ``staging_path`` (Parquet) and ``output_path`` keep
+    their earlier content unless every rule holds. Any failure is logged with the input row count (0 if
+    the input can't be counted) and raised as :class:`StageError`. Returns the staged clean lines and the result.
     """
     start = time.monotonic()
-    rows_in = raw.count()
+    rows_in = 0
+    work_root(spark)  # checkpoints need the session's shared folder
     try:
-        # The gate's counts and the row count are observed while the clean lines are staged, so
-        # checking them costs no extra pass; the output is written only if every count is zero.
+        rows_in = raw.count()
+        # The gate's counts are observed while the clean lines are checkpointed, so checking them
+        # costs no extra pass, and earlier copies are replaced only if every count is zero.
         clean = clean_lines(raw, approx_medians)
         measures, names = quality_measures(clean)
         gate = Observation("clean_gate")
-        clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).write.mode("overwrite").parquet(staging_path)
+        checked = clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).checkpoint()
         measured = gate.get
         failures = gate_failures(measured, names)
         if failures:
             raise QualityGateError(f"quality rules broken: {failures}")
+        checked.write.mode("overwrite").parquet(staging_path)
         staged = spark.read.parquet(staging_path)
         write_csv(staged, output_path)
         rows_out = int(measured["_rows"])
@@ -167,9 +177,9 @@ def run_clean_pipeline(
         if run_log_path:
             append_run_record(
                 spark, run_log_path, CLEAN_PIPELINE, time.monotonic() - start, rows_in, "failure",
-                rows_in=rows_in, error=str(exc)[:2000],
+                rows_in=rows_in, error=str(exc),
             )
-        raise
+        raise StageError(str(exc), rows_in) from exc
     if run_log_path:
         append_run_record(
             spark, run_log_path, CLEAN_PIPELINE, time.monotonic() - start, rows_out, "success", rows_in=rows_in
@@ -210,7 +220,7 @@ def run_star_pipeline(
     except Exception as exc:
         if run_log_path:
             append_run_record(
-                spark, run_log_path, STAR_PIPELINE, time.monotonic() - start, 0, "failure", error=str(exc)[:2000]
+                spark, run_log_path, STAR_PIPELINE, time.monotonic() - start, 0, "failure", error=str(exc)
             )
         raise
     total = sum(detail.values())
@@ -247,8 +257,8 @@ def run_full_etl(
     try:
         clean, res = run_clean_pipeline(spark, raw, clean_output_path, staging_path, run_log_path)
         results.append(res)
-    except Exception as exc:
-        results.append(StageResult(CLEAN_PIPELINE, "failure", raw.count(), error=str(exc)))
+    except StageError as exc:
+        results.append(StageResult(CLEAN_PIPELINE, "failure", exc.rows_in, error=str(exc)))
         return results
 
     start = time.monotonic()
@@ -257,7 +267,7 @@ def run_full_etl(
     except Exception as exc:
         if run_log_path:
             append_run_record(
-                spark, run_log_path, SCHEMA_PIPELINE, time.monotonic() - start, 0, "failure", error=str(exc)[:2000]
+                spark, run_log_path, SCHEMA_PIPELINE, time.monotonic() - start, 0, "failure", error=str(exc)
             )
         results.append(StageResult(SCHEMA_PIPELINE, "failure", 0, error=str(exc)))
         return results

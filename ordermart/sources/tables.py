@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,33 +22,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-# Inputs with fewer splits than this count as small: only they are spread and cached.
-SMALL_INPUT_SPLITS = 64
-
-
-def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over at least ``min_partitions`` tasks (default: the session's
-    parallelism, at most :data:`SMALL_INPUT_SPLITS`).
-
-    Cleaning is CPU-bound (pattern matching and date parsing on every value), so an input stored
-    as a few large splits would leave most cores idle. An input with fewer splits than that target
-    is small by construction (a few splits of at most ``spark.sql.files.maxPartitionBytes``
-    each), so it is spread round-robin and cached (memory, then disk). The cache keeps the
-    optimizer from pushing the costly filters back below the spread, and the same input read again
-    in the session reuses it, since Spark matches cached plans. Any larger input passes through
-    unchanged: no shuffle, no cache.
-    """
-    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_SPLITS)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def read_order_lines(spark: SparkSession, base_dir: str, name: str = "order_lines_raw") -> DataFrame:
     """The raw order-line feed with an explicit all-text schema (no inference, no typing)."""
     schema = raw_feed_schema()
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    return ensure_parallelism(df.select(*[F.col(f.name) for f in schema.fields]))
+    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*[F.col(f.name) for f in schema.fields])
 
 
 def work_root(spark: SparkSession) -> str:
@@ -73,3 +50,13 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

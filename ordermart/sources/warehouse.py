@@ -15,12 +15,14 @@ parameters through ``spark.sql``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..schema import TABLE_KEYS, WAREHOUSE_DDL, WAREHOUSE_TABLES
+from .tables import read_if_stored
 
 _VERSIONS = "_versions"
 
@@ -98,10 +100,10 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def _recorded_versions(spark: SparkSession, table_path: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(f"{table_path}/{_VERSIONS}").agg(F.max("version")).collect()
-    except AnalysisException:
+    versions = read_if_stored(spark, f"{table_path}/{_VERSIONS}")
+    if versions is None:
         return []
+    rows = versions.agg(F.max("version")).collect()
     return [] if rows[0][0] is None else [int(rows[0][0])]
 
 
@@ -246,21 +248,37 @@ def compare_stored(spark: SparkSession, inputs: dict[str, DataFrame], paths: dic
     return compare_stored_frames(inputs, stored)
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, table_path: str, staging_path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``table_path`` that ``df`` holds rows for.
+MONTH = ("order_year", "order_month")
+_MONTHS = "_months"
+_MONTH_LOG = "version long, month string, folder string"
+
+
+def _month_name() -> Column:
+    return F.concat_ws("-", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in MONTH])
 
-    ``df`` may read the table itself, so it is first staged at ``staging_path``; the staged copy
-    then overwrites its partitions in dynamic mode, each partition folder being swapped as a whole
-    when the job commits. A merge computed from the stored rows and a batch is idempotent, so a
-    job that stopped part-way is completed by running the same merge again.
+
+def replace_months(spark: SparkSession, df: DataFrame, table_path: str, months: DataFrame | None = None) -> None:
+    """Store ``df`` as the new content of ``months`` (year and month pairs; by default those it has rows for).
+
+    Nothing is overwritten: the rows go to a new folder, and one appended file then records which folder
+    serves each month, with no folder for a month that has become empty. Readers see the old
+    months until then, so ``df`` may read the table itself, and a merge that stopped can be run again.
     """
-    # Range-partitioning by the partition columns makes each task write a contiguous run of
-    # partitions, so a partition gets few files while a large one is still split across tasks.
-    df.repartitionByRange(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging_path)
-    staged = spark.read.schema(df.schema).parquet(staging_path).select(*df.columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table_path)
-    )
+    folder = f"rows-{uuid.uuid4().hex}"
+    # The sales keys split a large month over several tasks.
+    named = df.withColumn("_month", _month_name()).repartitionByRange("_month", "order_id", "product_id")
+    named.write.partitionBy("_month").parquet(f"{table_path}/{folder}")
+    filled = {r[0] for r in spark.read.schema("order_id string, _month string").parquet(f"{table_path}/{folder}").select("_month").distinct().collect()}
+    changed = filled if months is None else {r[0] for r in months.select(_month_name()).distinct().collect()} | filled
+    log = read_if_stored(spark, f"{table_path}/{_MONTHS}")
+    last = log.agg(F.max("version")).first()[0] if log is not None else None
+    rows = [((last or 0) + 1, m, folder if m in filled else None) for m in sorted(changed)]
+    spark.createDataFrame(rows, _MONTH_LOG).coalesce(1).write.mode("append").parquet(f"{table_path}/{_MONTHS}")
+
+
+def read_months(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table stored by :func:`replace_months`."""
+    log = spark.read.schema(_MONTH_LOG).parquet(f"{table_path}/{_MONTHS}")
+    latest = log.groupBy("month").agg(F.max_by("folder", "version").alias("folder")).where("folder IS NOT NULL").collect()
+    paths = [f"{table_path}/{r.folder}/_month={r.month}" for r in latest]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

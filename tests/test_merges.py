@@ -2,15 +2,14 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ordermart.operators import star as S
 from ordermart.operators.features import cast_dates
 from ordermart.plans.pipelines import clean_lines
 from ordermart.sources import warehouse as W
 from ordermart.sources.tables import read_order_lines, read_table
 
-MONTH = ["order_year", "order_month"]
-
-
 def _same(a, b):
     return a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
@@ -19,12 +18,34 @@ def test_month_scoped_fact_merge_equals_whole_table_merge(spark, odd, tmp_dir):
     stored = read_table(spark, odd, "wh_fact_sales")
     batch = S.fact_sales(cast_dates(clean_lines(read_order_lines(spark, odd))))
     table = os.path.join(tmp_dir, "fact")
-    stored.write.partitionBy(*MONTH).parquet(table)
+    W.replace_months(spark, stored, table)
     want = S.merge_fact_sales(stored, batch)
-    for run in range(2):  # the same batch merged twice gives the same table
-        current = spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
-        W.overwrite_partitions(spark, S.merge_fact_months(current, batch), table, os.path.join(tmp_dir, f"stage{run}"), MONTH)
-        assert _same(spark.read.schema(stored.schema).parquet(table).select(*stored.columns), want)
+    for _ in range(2):  # the same batch merged twice gives the same table
+        current = W.read_months(spark, table, stored.schema)
+        W.replace_months(spark, S.merge_fact_months(current, batch), table, S.months_to_rewrite(current, batch))
+        assert _same(W.read_months(spark, table, stored.schema), want)
+
+
+def test_emptied_month_and_unrecorded_rows(spark, tmp_dir):
+    schema = "order_id string, product_id string, quantity int, order_year smallint, order_month smallint"
+    stored = spark.createDataFrame([("O1", "P1", 1, 2024, 1), ("O2", "P1", 5, 2024, 2), ("O3", "P1", 7, None, None)], schema)
+    batch = spark.createDataFrame([("O1", "P1", 9, 2024, 3)], schema)
+    W.replace_months(spark, stored, tmp_dir)
+    before = W.read_months(spark, tmp_dir, stored.schema)
+    # A merge that stopped before its record was written leaves rows that no reader sees.
+    stored.withColumn("_month", F.lit("2024-1")).write.partitionBy("_month").parquet(os.path.join(tmp_dir, "rows-stopped"))
+    W.replace_months(spark, S.merge_fact_months(before, batch), tmp_dir, S.months_to_rewrite(before, batch))
+    after = sorted(tuple(r) for r in W.read_months(spark, tmp_dir, stored.schema).collect())
+    assert after == [("O1", "P1", 9, 2024, 3), ("O2", "P1", 5, 2024, 2), ("O3", "P1", 7, None, None)]
+    assert _same(before, stored)  # an earlier reader still has its rows
+
+
+def test_one_month_is_written_by_several_tasks(spark, tmp_dir):
+    rows = spark.range(40_000).selectExpr("cast(id AS string) order_id", "'P1' product_id", "2024 order_year", "1 order_month")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the test's rows are few
+    W.replace_months(spark, rows, tmp_dir)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(W.read_months(spark, tmp_dir, rows.schema).inputFiles()) > 1
 
 
 def test_restated_key_moves_out_of_its_old_month(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.quality import QualityGateError
 from ordermart.plans import incremental as INC
+from ordermart.plans import jobs
 from ordermart.plans import pipelines as P
 from ordermart.schema import raw_feed_schema
 from ordermart.sources.csv_files import read_csv
@@ -39,7 +40,7 @@ def test_failed_gate_saves_nothing_and_logs(spark, tmp_dir):
         raw_feed_schema(),
     )
     out, stage, log = (os.path.join(tmp_dir, p) for p in ("out", "stage", "log"))
-    with pytest.raises(QualityGateError):
+    with pytest.raises(P.StageError):
         P.run_clean_pipeline(spark, raw, out, stage, log)
     assert not os.path.exists(out)
     rec = _log(spark, log)[-1]
@@ -72,17 +73,56 @@ def test_full_etl_stops_at_failed_cleaning(spark, tmp_dir):
 
 
 def test_incremental_cleaning_resumes(spark, odd, tmp_dir):
-    raw = read_order_lines(spark, odd)
+    # All files arrive at the same moment here, and still none replaces another.
+    raw = read_order_lines(spark, odd).withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
     first = raw.where(F.col("source_file").isin(files[: len(files) // 2]))
+    rest = raw.where(~F.col("source_file").isin(files[: len(files) // 2]))
     out = os.path.join(tmp_dir, "clean")
     INC.clean_new_files(spark, first, out)
     INC.clean_new_files(spark, first, out)  # nothing new: no change
     # A stop after writing a batch but before recording its files: the rerun rewrites that batch.
-    rest = raw.where(~F.col("source_file").isin(files[: len(files) // 2]))
-    latest = rest.agg(F.max("received_at")).collect()[0][0].strftime("%Y%m%dT%H%M%S%f")
-    spark.range(5).write.parquet(os.path.join(out, f"batch={latest}"))
+    spark.range(5).write.parquet(os.path.join(out, "batch=2"))
     total = INC.clean_new_files(spark, raw, out)
     want = P.clean_lines(first).unionByName(P.clean_lines(rest))
     assert total.count() == want.count()
     assert total.exceptAll(want).isEmpty()
+
+
+def test_failed_gate_keeps_earlier_output(spark, odd, tmp_dir, monkeypatch):
+    raw = read_order_lines(spark, odd)
+    out, stage, log = (os.path.join(tmp_dir, p) for p in ("out", "stage", "log"))
+    P.run_clean_pipeline(spark, raw, out, stage, log)
+    before = spark.read.parquet(stage).count(), spark.read.text(out).count()
+    monkeypatch.setattr(P, "gate_failures", lambda *_: {"made up": 1})
+    with pytest.raises(P.StageError) as failed:
+        P.run_clean_pipeline(spark, raw.limit(10), out, stage, log)
+    assert isinstance(failed.value.__cause__, QualityGateError) and failed.value.rows_in == 10
+    assert (spark.read.parquet(stage).count(), spark.read.text(out).count()) == before
+    assert _log(spark, log)[-1].status == "failure"
+
+
+def test_unreadable_input_is_a_failed_first_stage(spark, tmp_dir):
+    broken = os.path.join(tmp_dir, "broken.parquet")
+    with open(broken, "w") as f:
+        f.write("not a Parquet file")
+    raw = spark.read.schema(raw_feed_schema()).parquet(broken)
+    results = P.run_full_etl(spark, raw, *(os.path.join(tmp_dir, p) for p in ("out", "warehouse", "stage", "log")))
+    assert [(r.pipeline, r.status, r.rows_processed) for r in results] == [(P.CLEAN_PIPELINE, "failure", 0)]
+    assert _log(spark, os.path.join(tmp_dir, "log"))[-1].status == "failure"
+
+
+def test_files_that_arrive_later_are_read(spark, odd, tmp_dir):
+    folder = os.path.join(tmp_dir, "order_lines_raw.parquet")
+    read_order_lines(spark, odd).write.parquet(folder)
+    n = read_order_lines(spark, tmp_dir).count()
+    read_order_lines(spark, odd).write.mode("append").parquet(folder)
+    assert read_order_lines(spark, tmp_dir).count() == 2 * n
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_of_any_number_of_files(spark, odd, tmp_dir, files):
+    for name in ("order_lines_raw", "wh_fact_sales"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).repartition(files).write.parquet(os.path.join(tmp_dir, f"{name}.parquet"))
+    assert jobs.stream_typed_ingest(spark, tmp_dir).count() == read_order_lines(spark, odd).count()
+    assert jobs.stream_kpis(spark, tmp_dir).collect() == jobs.stream_kpis(spark, odd).collect()
