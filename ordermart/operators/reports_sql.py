@@ -132,3 +132,48 @@ SELECT 'wh_fact_sales', order_id, product_id, count(*)
 FROM wh_fact_sales GROUP BY order_id, product_id
 HAVING count(*) > 1 OR order_id IS NULL OR product_id IS NULL
 """
+
+# Monthly sales per product category over the fact joined to every product row of its ID.
+SALES_BY_CATEGORY_SQL = """
+SELECT f.order_year, f.order_month, p.category,
+       CAST(sum(CAST(f.total_revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+       count(DISTINCT f.order_id) AS total_orders,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM wh_fact_sales f JOIN wh_dim_products p ON f.product_id = p.product_id
+GROUP BY f.order_year, f.order_month, p.category
+"""
+
+# First and last order, number of orders and revenue of each customer.
+CUSTOMER_LIFETIME_SQL = """
+SELECT customer_id, min(date_key) AS first_order_date, max(date_key) AS last_order_date,
+       count(DISTINCT order_id) AS total_orders,
+       CAST(sum(CAST(total_revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+FROM wh_fact_sales GROUP BY customer_id
+"""
+
+# Customers by the month of their first order, and how many of them ordered in each later month.
+CUSTOMER_COHORTS_SQL = """
+WITH firsts AS (SELECT customer_id, date_trunc('month', min(date_key)) AS cohort FROM wh_fact_sales GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+       CAST(date_diff('month', cohort, f.date_key) AS INTEGER) AS months_since,
+       any_value(cohort_size) AS cohort_size,
+       count(DISTINCT f.customer_id) AS active_customers,
+       count(DISTINCT f.customer_id) / any_value(cohort_size) AS retention,
+       CAST(sum(CAST(f.total_revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+FROM wh_fact_sales f JOIN firsts USING (customer_id) JOIN sizes USING (cohort)
+GROUP BY cohort, date_diff('month', cohort, f.date_key)
+"""
+
+# Pairs of products in one order; lift compares their orders with those expected by chance.
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH holds AS (SELECT DISTINCT order_id, product_id FROM wh_fact_sales),
+single AS (SELECT product_id, count(*) AS n FROM holds GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM wh_fact_sales)
+         / (any_value(x.n) * any_value(y.n)) AS lift
+FROM holds a JOIN holds b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""

@@ -286,3 +286,47 @@ per_text AS (SELECT column_name, lower({_strip('variant')}) AS label_key, varian
              FROM texts GROUP BY column_name, variant)
 SELECT *, CAST(count(*) OVER (PARTITION BY column_name, label_key) AS BIGINT) AS variants FROM per_text
 """
+
+# Days from order to delivery per status and month, before missing delivery dates are filled.
+DELIVERY_LEAD_TIME_SQL = f"""WITH {_STEPS},
+leads AS (SELECT coalesce(nullif({_strip('order_status')}, ''), 'Unknown') AS order_status,
+                 strftime(order_date, '%Y-%m') AS order_year_month,
+                 date_diff('day', CAST(order_date AS DATE), CAST(delivery_date AS DATE)) AS days
+          FROM valid)
+SELECT order_status, order_year_month, count(*) FILTER (days >= 0) AS measured_lines,
+       avg(days) FILTER (days >= 0) AS average_days, CAST(max(days) FILTER (days >= 0) AS INTEGER) AS max_days,
+       count(*) FILTER (days < 0) AS negative_lines, count(*) FILTER (days IS NULL) AS undated_lines
+FROM leads GROUP BY order_status, order_year_month
+"""
+
+# Versions of each customer's attributes: the picked row of each order date, numbered anew at every change.
+DIM_CUSTOMERS_HISTORY_SQL = f"""{_CLEAN_DATED},
+picked AS (
+  SELECT * FROM dated_clean QUALIFY row_number() OVER (
+    PARTITION BY customer_id, order_date ORDER BY customer_name DESC, customer_gender DESC, customer_age DESC,
+    country DESC, city DESC, customer_email DESC) = 1),
+held AS (SELECT *, row(customer_name, customer_gender, customer_age, country, city, customer_email) AS attributes FROM picked),
+changes AS (SELECT *, attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY customer_id ORDER BY order_date) AS changed FROM held),
+numbered AS (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY customer_id ORDER BY order_date) AS version FROM changes),
+versions AS (
+  SELECT customer_id, any_value(attributes) AS a, min(order_date) AS valid_from, version FROM numbered GROUP BY customer_id, version)
+SELECT customer_id, a[1] AS customer_name, a[2] AS customer_gender, a[3] AS customer_age, a[4] AS country, a[5] AS city,
+       a[6] AS customer_email, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) - 1 AS DATE) AS valid_to,
+       lead(version) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
+FROM versions
+"""
+
+# Keys of the stored fact and of the fact built from the raw export that don't agree.
+FACT_RECONCILIATION_SQL = f"""{_CLEAN_DATED}, fact AS ({_FACT_SELECT}),
+stored AS (SELECT order_id, product_id, count(*) AS n, sum(quantity) AS q, sum(CAST(total_revenue AS DECIMAL(38,2))) AS r
+           FROM wh_fact_sales GROUP BY order_id, product_id),
+export AS (SELECT order_id, product_id, count(*) AS n, sum(quantity) AS q, sum(CAST(total_revenue AS DECIMAL(38,2))) AS r
+           FROM fact GROUP BY order_id, product_id)
+SELECT order_id, product_id,
+       CASE WHEN s.n IS NULL THEN 'missing_in_warehouse' WHEN e.n IS NULL THEN 'missing_in_export' ELSE 'different' END AS finding,
+       coalesce(s.n, 0) AS stored_lines, CAST(coalesce(s.q, 0) AS BIGINT) AS stored_quantity, CAST(coalesce(s.r, 0) AS DOUBLE) AS stored_revenue,
+       coalesce(e.n, 0) AS export_lines, CAST(coalesce(e.q, 0) AS BIGINT) AS export_quantity, CAST(coalesce(e.r, 0) AS DOUBLE) AS export_revenue
+FROM stored s FULL JOIN export e USING (order_id, product_id)
+WHERE (s.n, s.q, s.r) IS DISTINCT FROM (e.n, e.q, e.r)
+"""

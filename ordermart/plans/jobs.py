@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.dates import parse_mixed_date
+from ..functions.text import null_if_missing
 from ..operators import audit as A
 from ..operators import clean as C
 from ..operators import features as FE
 from ..operators import forecast as FC
+from ..operators import insights as I
 from ..operators import risk as RISK
 from ..operators import segments as SEG
 from ..operators import quality as Q
@@ -272,6 +275,22 @@ def report_number_format(spark: SparkSession, d: str) -> DataFrame:
     return R.report_number_format(kpis(spark, d))
 
 
+def sales_by_category(spark: SparkSession, d: str) -> DataFrame:
+    return I.sales_by_category(_fact(spark, d), _products(spark, d))
+
+
+def customer_lifetime(spark: SparkSession, d: str) -> DataFrame:
+    return I.customer_lifetime(_fact(spark, d))
+
+
+def customer_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    return I.customer_cohorts(_fact(spark, d))
+
+
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    return I.products_bought_together(_fact(spark, d))
+
+
 # --- reports straight from the raw export -----------------------------------------------------
 
 
@@ -288,6 +307,21 @@ def raw_top_products(spark: SparkSession, d: str) -> DataFrame:
     return R.top_products(lines, S.dim_products(lines), 10)
 
 
+def delivery_lead_time(spark: SparkSession, d: str) -> DataFrame:
+    # The cleaning fills missing delivery dates, so whether a line had one is noted before it.
+    known = parse_mixed_date(null_if_missing("delivery_date")).isNotNull()
+    lines = FE.cast_dates(P.clean_lines(_raw(spark, d).withColumn("delivery_known", known)))
+    return I.delivery_lead_time(lines, "delivery_known")
+
+
+def dim_customers_history(spark: SparkSession, d: str) -> DataFrame:
+    return I.dim_customers_history(_clean_dated(spark, d))
+
+
+def fact_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    return I.fact_reconciliation(_fact(spark, d), S.fact_sales(_clean_dated(spark, d)))
+
+
 # --- run log ----------------------------------------------------------------------------------
 
 
@@ -299,6 +333,10 @@ def run_success_rate(spark: SparkSession, d: str) -> DataFrame:
     return RL.run_success_rate(read_table(spark, d, "run_log"))
 
 
+def run_outages(spark: SparkSession, d: str) -> DataFrame:
+    return RL.run_outages(read_table(spark, d, "run_log"))
+
+
 # --- raw CSV files ----------------------------------------------------------------------------
 
 

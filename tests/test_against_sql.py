@@ -36,6 +36,13 @@ CASES = [
     ("orphan_sales", RS.ORPHAN_SALES_SQL),
     ("report_labels", RS.REPORT_LABELS_SQL),
     ("check_primary_keys", RS.CHECK_PRIMARY_KEYS_SQL),
+    ("sales_by_category", RS.SALES_BY_CATEGORY_SQL),
+    ("customer_lifetime", RS.CUSTOMER_LIFETIME_SQL),
+    ("customer_cohorts", RS.CUSTOMER_COHORTS_SQL),
+    ("products_bought_together", RS.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("delivery_lead_time", CS.DELIVERY_LEAD_TIME_SQL),
+    ("dim_customers_history", CS.DIM_CUSTOMERS_HISTORY_SQL),
+    ("fact_reconciliation", CS.FACT_RECONCILIATION_SQL),
 ]
 
 # The raw step and report queries also run on the regular tables; the odd ones carry the dirt.
