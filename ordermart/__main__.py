@@ -3,6 +3,9 @@
 Examples::
 
     python -m ordermart full-etl --tables /data/orders --out /data/run1
+    python -m ordermart load-exports --source /inbox --out /data/run1
+    python -m ordermart star --clean /data/run1/staging --out /data/run1
+    python -m ordermart runs success_rate --log /data/run1/run_log --out /data/rates
     python -m ordermart report top_products --tables /data/orders --format json --out /data/top
     python -m ordermart stream-ingest --source /inbox --landing /lake/typed --checkpoint /lake/_ckpt
 """
@@ -12,8 +15,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import jobs, pipelines
+from .plans import exports, jobs, pipelines
 from .session import build_session
+from .sources.run_log import read_run_log_files, run_outages, run_success_rate
 from .sources.tables import read_order_lines
 from .streaming import feeds
 
@@ -22,8 +26,11 @@ REPORTS = [
     "report_json", "report_labels", "report_number_format", "check_primary_keys",
     "check_column_contract", "cleaning_funnel", "cleaning_medians", "rejected_lines",
     "unparsed_dates", "late_line_audit", "label_variants", "customer_segments",
-    "daily_revenue_forecast", "customer_identity_clusters",
+    "daily_revenue_forecast", "customer_identity_clusters", "sales_by_category", "customer_lifetime",
+    "customer_cohorts", "products_bought_together", "delivery_lead_time", "dim_customers_history",
+    "fact_reconciliation",
 ]
+RUN_REPORTS = {"success_rate": run_success_rate, "outages": run_outages}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,11 +42,25 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--tables", required=True, help="folder holding order_lines_raw.parquet")
     full.add_argument("--out", required=True, help="folder for clean CSV, warehouse, staging and run log")
     full.add_argument("--database", default=None, help="catalog database for the warehouse tables")
+    full.add_argument("--url", default=None, help="JDBC URL of a relational database to store the warehouse in instead")
 
     clean = sub.add_parser("clean", help="clean the raw export, gate it and write clean CSV")
     clean.add_argument("--tables", required=True)
     clean.add_argument("--out", required=True)
 
+    load = sub.add_parser("load-exports", help="clean a folder of CSV exports and build the star schema; writes what each file gave")
+    load.add_argument("--source", required=True, help="folder of CSV files")
+    load.add_argument("--out", required=True, help="folder for clean CSV, warehouse, staging, run log and the file report")
+
+    star = sub.add_parser("star", help="build the star schema from stored clean lines")
+    star.add_argument("--clean", required=True, help="folder of clean lines (the staging folder of an earlier run)")
+    star.add_argument("--out", required=True, help="folder for warehouse and run log")
+
+    runs = sub.add_parser("runs", help="report on the run log of earlier runs")
+    runs.add_argument("name", choices=sorted(RUN_REPORTS))
+    runs.add_argument("--log", required=True, help="run log folder")
+    runs.add_argument("--out", required=True, help="folder for the result, as JSON")
+
     report = sub.add_parser("report", help="run one report or audit over a table folder")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--tables", required=True)
@@ -60,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         out = args.out.rstrip("/")
         results = pipelines.run_full_etl(
             spark, read_order_lines(spark, args.tables), f"{out}/clean_csv", f"{out}/warehouse",
-            f"{out}/staging", f"{out}/run_log", args.database,
+            f"{out}/staging", f"{out}/run_log", args.database, args.url,
         )
         pipelines.stage_results_frame(spark, results).show(truncate=False)
         return 0 if all(r.status == "success" for r in results) else 1
@@ -70,6 +91,16 @@ def main(argv: list[str] | None = None) -> int:
             spark, read_order_lines(spark, args.tables), f"{out}/clean_csv", f"{out}/staging", f"{out}/run_log"
         )
         return 0
+    if args.command == "load-exports":
+        exports.load_exports(spark, args.source, args.out).write.mode("overwrite").json(f"{args.out.rstrip('/')}/files")
+        return 0
+    if args.command == "star":
+        out = args.out.rstrip("/")
+        pipelines.run_star_pipeline(spark, spark.read.parquet(args.clean), f"{out}/warehouse", f"{out}/run_log")
+        return 0
+    if args.command == "runs":
+        RUN_REPORTS[args.name](read_run_log_files(spark, args.log)).write.mode("overwrite").json(args.out)
+        return 0
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)
         writer = df.write.mode("overwrite")

@@ -38,7 +38,7 @@ from ..schema import TABLE_KEYS, WAREHOUSE_TABLES
 from ..sources.csv_files import write_csv
 from ..sources.run_log import append_run_record
 from ..sources.tables import work_root
-from ..sources.warehouse import cast_to_declared, declare_warehouse, read_jdbc, write_jdbc, write_to_warehouse
+from ..sources.warehouse import cast_to_declared, declare_jdbc, declare_warehouse, read_jdbc, write_jdbc, write_to_warehouse
 
 # Names under which the run log records the cleaning, schema-declaration and star-build stages.
 CLEAN_PIPELINE = "pandas_etl"
@@ -199,8 +199,9 @@ def run_star_pipeline(
     """Build the star schema from clean lines and store each table, replacing earlier copies.
 
     Tables go to ``<warehouse_path>/<table>`` as Parquet (fact split by year and month), ordered by
-    their declared key, or to a database when ``connection_url`` is given. Row counts are observed
-    during the writes. On failure a record with zero rows is logged and the error raised.
+    their declared key, or to a database when ``connection_url`` is given; with ``declared_types`` its
+    tables keep their declaration and only their rows are replaced. Row counts are observed during
+    the writes of files. On failure a record with zero rows is logged and the error raised.
     """
     start = time.monotonic()
     try:
@@ -208,7 +209,7 @@ def run_star_pipeline(
         if declared_types:
             tables = {n: cast_to_declared(df, n) for n, df in tables.items()}
         if connection_url:
-            write_jdbc({n: df.orderBy(*TABLE_KEYS[n]) for n, df in tables.items()}, connection_url, connection_properties)
+            write_jdbc({n: df.orderBy(*TABLE_KEYS[n]) for n, df in tables.items()}, connection_url, connection_properties, truncate=declared_types)
             stored = {n: read_jdbc(spark, connection_url, n, connection_properties) for n in tables}
             detail = {n: stored[n].count() for n in WAREHOUSE_TABLES}
         else:
@@ -247,9 +248,14 @@ def run_full_etl(
     staging_path: str,
     run_log_path: str | None = None,
     database: str | None = None,
+    connection_url: str | None = None,
+    connection_properties: dict[str, str] | None = None,
 ) -> list[StageResult]:
     """Cleaning, schema declaration and star build as one job, stopping at the first failure.
 
+    The warehouse is stored at ``warehouse_path`` and declared in catalog ``database``, or goes to the
+    relational database at ``connection_url`` if one is given.
+
     Returns one result per stage that ran; a failed stage is the last entry and nothing later
     runs or is stored.
     """
@@ -263,7 +269,10 @@ def run_full_etl(
 
     start = time.monotonic()
     try:
-        statements = declare_warehouse(spark, warehouse_path, database)
+        if connection_url:
+            statements = declare_jdbc(spark, connection_url, connection_properties)
+        else:
+            statements = declare_warehouse(spark, warehouse_path, database)
     except Exception as exc:
         if run_log_path:
             append_run_record(
@@ -278,8 +287,12 @@ def run_full_etl(
     results.append(StageResult(SCHEMA_PIPELINE, "success", 0))
 
     try:
-        _, res = run_star_pipeline(spark, clean, warehouse_path, run_log_path, declared_types=True)
-        spark.catalog.recoverPartitions(f"{database}.fact_sales" if database else "fact_sales")
+        _, res = run_star_pipeline(
+            spark, clean, warehouse_path, run_log_path, declared_types=True,
+            connection_url=connection_url, connection_properties=connection_properties,
+        )
+        if not connection_url:
+            spark.catalog.recoverPartitions(f"{database}.fact_sales" if database else "fact_sales")
         results.append(res)
     except Exception as exc:
         results.append(StageResult(STAR_PIPELINE, "failure", 0, error=str(exc)))

@@ -94,11 +94,6 @@ def write_to_warehouse(
     return paths
 
 
-def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table stored by :func:`store_table` or :func:`write_to_warehouse`."""
-    return spark.read.format(fmt).load(path)
-
-
 def _recorded_versions(spark: SparkSession, table_path: str) -> list[int]:
     versions = read_if_stored(spark, f"{table_path}/{_VERSIONS}")
     if versions is None:
@@ -162,6 +157,17 @@ def write_jdbc(
     return written
 
 
+def declare_jdbc(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> int:
+    """Create the warehouse tables that the database lacks, with the declared types; returns their number.
+
+    Text columns get the database's unbounded text type, so that no long value is refused.
+    """
+    for name in WAREHOUSE_TABLES:
+        empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t, _, _ in WAREHOUSE_DDL[name]))
+        empty.write.mode("ignore").jdbc(url, name, properties=dict(properties or {}))
+    return len(WAREHOUSE_TABLES)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Read one database table."""
     return spark.read.jdbc(url, table, properties=dict(properties or {}))
