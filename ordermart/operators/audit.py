@@ -9,26 +9,19 @@ from ..functions.dates import parse_mixed_date
 from ..functions.text import strip_ws
 
 
+def _texts(typed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct non-null texts per column with their line counts, from one scan of all columns."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    return typed.select(F.inline(cells)).where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def unparsed_dates(typed: DataFrame, columns: tuple[str, ...] = ("order_date", "delivery_date")) -> DataFrame:
     """Distinct non-null date texts the parser turns into null, per column, with their line counts.
 
     Grouping by the text first keeps the work proportional to the distinct values: each distinct
     text is parsed once, after partial aggregation has collapsed repeats.
     """
-    parts = []
-    for c in columns:
-        per_value = typed.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines")
-        )
-        parts.append(
-            per_value.where(parse_mixed_date(F.col("value")).isNull()).select(
-                F.lit(c).alias("column_name"), "value", "lines"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _texts(typed, columns).where(parse_mixed_date(F.col("value")).isNull())
 
 
 def utc_wall_clock(c: str) -> F.Column:
@@ -76,18 +69,8 @@ def label_variants(
     """Spellings of each label: per column and case- and space-insensitive key, every distinct
     text with its line count and the number of spellings of that key. Keys with several
     spellings (``Card``, ``card``, `` CARD``) show where the export's labels are inconsistent."""
-    parts = []
-    for c in columns:
-        per_text = typed.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("variant")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines")
-        )
-        parts.append(
-            per_text.select(
-                F.lit(c).alias("column_name"), F.lower(strip_ws(F.col("variant"))).alias("label_key"), "variant", "lines"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = _texts(typed, columns).select(
+        "column_name", F.lower(strip_ws(F.col("value"))).alias("label_key"), F.col("value").alias("variant"), "lines"
+    )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("column_name", "label_key"))
     return out.withColumn("variants", spellings.cast("bigint"))

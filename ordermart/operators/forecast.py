@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import work_root
+
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
     """Gross revenue per calendar day from the first to the last sale, zero on days without sales."""
@@ -31,7 +33,8 @@ def _features(days: DataFrame, origin) -> DataFrame:
 
 def forecast_daily_revenue(fact: DataFrame, horizon: int = 28, z: float = 1.96) -> DataFrame:
     """Forecast of daily gross revenue for the ``horizon`` days after the last sale."""
-    history = daily_revenue(fact)
+    work_root(fact.sparkSession)  # checkpoints need the session's shared folder
+    history = daily_revenue(fact).checkpoint()  # a row per day, read by every fitting step
     first, last = history.agg(F.min("date_key"), F.max("date_key")).first()
     if first is None:
         raise ValueError("no sales to forecast from")

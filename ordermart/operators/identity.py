@@ -3,9 +3,9 @@
 The links form a bipartite graph of IDs and addresses; its connected components are the buyers.
 Components are found by minimum-label propagation run as Spark joins and aggregations: every ID
 starts with itself as label, each address takes the smallest label of its IDs, each ID the
-smallest label of its addresses, until no label changes. Each round is checkpointed, so the
-lineage stays short and a lost executor only repeats the current round. Rounds grow with the
-longest chain of links, not with the data; a shared address never pairs its IDs with each other,
+smallest label of its addresses and then that label's own label, until no label changes. Each round is
+checkpointed, so the lineage stays short and a lost executor only repeats the current round. As
+labels jump ahead, rounds grow with the logarithm of the longest chain of links; a shared address never pairs its IDs with each other,
 so a hot address costs one aggregate, not a quadratic join.
 """
 
@@ -33,18 +33,22 @@ def connected_ids(links: DataFrame) -> DataFrame:
     work_root(spark)  # checkpoints need the session's shared folder
     links = links.checkpoint()
     labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
+    seen = None
     while True:
-        email_label = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("elabel"))
-        proposed = links.join(email_label, "email").groupBy("customer_id").agg(F.min("elabel").alias("plabel"))
-        updated = (
-            labels.join(proposed, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if changed == 0:
+        email_label = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("near"))
+        near = links.join(email_label, "email").groupBy("customer_id").agg(F.min("near").alias("near"))
+        # An ID passes what it finds on to the ID that it has been labelled with so far.
+        found = near.join(labels, "customer_id").select(F.inline(F.array(
+            F.struct("customer_id", "near"), F.struct(F.col("label").alias("customer_id"), "near")
+        )))
+        lower = found.groupBy("customer_id").agg(F.min("near").alias("label"))
+        following = lower.select(F.col("customer_id").alias("label"), F.col("label").alias("next"))
+        labels = lower.join(following, "label").select("customer_id", F.col("next").alias("label")).checkpoint()
+        # Labels only ever become smaller, so an unchanged sum of their hashes means that none did.
+        state = labels.agg(F.sum(F.xxhash64("customer_id", "label").cast("decimal(38,0)"))).first()[0]
+        if state == seen:
             return labels
+        seen = state
 
 
 def customer_identity_clusters(typed: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Lines end delivered, cancelled or returned; the others (shipped, unknown) have n
 and are only scored. Features: quantity, unit price and discount of the line, the payment method,
 the product's category and the customer's gender, age and country. The dimensions are first
 reduced to one row per key, so the join cannot multiply lines. The model is a logistic
-regression in a Spark ML pipeline (index, one-hot encode, assemble), trained on a random split
-and measured by area under the ROC curve on the held-out part.
+regression in a Spark ML pipeline (index, one-hot encode, assemble). A fifth of the orders, picked by
+a hash of their ID, is held out to measure the area under the ROC curve.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..sources.tables import new_work_dir
+from ..sources.tables import new_work_dir, work_root
 
 BAD_OUTCOMES = ("cancelled", "canceled", "returned")
 GOOD_OUTCOMES = ("delivered",)
@@ -73,7 +73,8 @@ def train_return_risk(features: DataFrame, seed: int = 7, test_fraction: float =
     recorded an observation.
     """
     known = features.where(F.col("label").isNotNull())
-    train, test = known.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    held_out = F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(1000)) < int(1000 * test_fraction)
+    train, test = known.where(~held_out), known.where(held_out)
     path = model_path or new_work_dir(features.sparkSession, "return-risk-model")
     risk_pipeline().fit(train).write().overwrite().save(path)
     model = PipelineModel.load(path)
@@ -92,6 +93,7 @@ def score_lines(model, features: DataFrame) -> DataFrame:
 
 def return_risk_model(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Train on known outcomes and score every line; the held-out AUC is kept in column ``auc``."""
-    features = line_features(fact, products, customers)
+    work_root(fact.sparkSession)  # checkpoints need the session's shared folder
+    features = line_features(fact, products, customers).checkpoint()  # read by every step of the training
     model, auc = train_return_risk(features)
     return score_lines(model, features).withColumn("heldout_auc", F.lit(float(auc)))

@@ -49,8 +49,11 @@ def _score(value: Column, cuts: Column, higher_is_better: bool) -> Column:
     return rank if higher_is_better else F.lit(6) - rank
 
 
-def customer_segments(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """RFM measures, scores and segment per customer."""
+def customer_segments(fact: DataFrame, customers: DataFrame | None = None, accuracy: int = 10000) -> DataFrame:
+    """RFM measures, scores and segment per customer.
+
+    With the customer dimension, known customers without any sale follow as ``No purchase`` with null measures.
+    """
     rfm = rfm_measures(fact)
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = rfm.agg(
@@ -70,4 +73,9 @@ def customer_segments(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     for name, rule in SEGMENT_RULES:
         cond = F.expr(rule)
         segment = F.when(cond, F.lit(name)) if segment is None else segment.when(cond, F.lit(name))
-    return scored.withColumn("segment", segment.otherwise(F.lit(DEFAULT_SEGMENT)))
+    segmented = scored.withColumn("segment", segment.otherwise(F.lit(DEFAULT_SEGMENT)))
+    if customers is None:
+        return segmented
+    known = customers.select("customer_id").where("customer_id <> 'Unknown'").distinct()
+    idle = known.join(fact, "customer_id", "left_anti").withColumn("segment", F.lit("No purchase"))
+    return segmented.unionByName(idle, allowMissingColumns=True)

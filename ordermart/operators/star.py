@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, TABLE_KEYS
+from ..schema import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 
 
 def dim_products(lines: DataFrame) -> DataFrame:
@@ -71,11 +71,6 @@ def build_star(lines: DataFrame, unique_keys: bool = False) -> dict[str, DataFra
     return tables
 
 
-def sort_by_key(df: DataFrame, table_name: str) -> DataFrame:
-    """Order a warehouse table by its declared key (a range-partitioned distributed sort)."""
-    return df.orderBy(*TABLE_KEYS[table_name])
-
-
 def _latest_per_key(lines: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     # max over a struct compares field by field: the order date first, then the attributes in
     # order, text by code point. Partial aggregation collapses hot keys before the shuffle.

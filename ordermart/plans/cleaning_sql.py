@@ -92,11 +92,6 @@ def _typed_select() -> str:
     return ", ".join(cols + ["source_file", "received_at"])
 
 
-def parse_date_sql(column: str) -> str:
-    """DuckDB expression parsing a date text column like the cleaning does."""
-    return _parse_date(column)
-
-
 # Raw lines with missing-value tokens as nulls and the five numeric columns as doubles.
 TYPED_LINES_SQL = f"SELECT {_typed_select()} FROM order_lines_raw"
 

@@ -437,22 +437,25 @@ def warehouse_jdbc_sink(spark: SparkSession, d: str) -> DataFrame:
     return W.compare_stored_frames(tables, stored, cast_back=True)
 
 
-# Revenue, orders and units per category and status for one order year; a parameterized report.
+# Revenue, orders and units per quarter, product category and customer country; of one year or, if it is
+# null, of all. Keys that repeat in a dimension are reduced to one row, so that no sale counts twice.
 CATEGORY_SALES_SQL = """
-SELECT p.category, f.order_status,
+SELECT d.year, d.quarter, p.category, c.country,
        CAST(sum(f.total_revenue) AS DOUBLE) AS total_revenue,
        count(DISTINCT f.order_id) AS total_orders,
        sum(f.quantity) AS total_quantity
-FROM wh_fact_sales f JOIN (SELECT DISTINCT product_id, category FROM wh_dim_products) p
-  ON f.product_id = p.product_id
-WHERE f.order_year = :year
-GROUP BY p.category, f.order_status
+FROM wh_fact_sales f
+JOIN wh_dim_date d ON f.date_key = d.date_key
+LEFT JOIN (SELECT product_id, max(category) AS category FROM wh_dim_products GROUP BY product_id) p ON f.product_id = p.product_id
+LEFT JOIN (SELECT customer_id, max(country) AS country FROM wh_dim_customers GROUP BY customer_id) c ON f.customer_id = c.customer_id
+WHERE d.year = :year OR :year IS NULL
+GROUP BY d.year, d.quarter, p.category, c.country
 """
 
 
 def warehouse_sql(spark: SparkSession, d: str, query: str = CATEGORY_SALES_SQL, args: dict | None = None) -> DataFrame:
     tables = _stored_tables(spark, d)
-    return W.warehouse_sql(spark, tables, query, args if args is not None else {"year": 2023})
+    return W.warehouse_sql(spark, tables, query, args if args is not None else {"year": None})
 
 
 def csv_scan_inferred(spark: SparkSession, d: str) -> DataFrame:
@@ -528,7 +531,7 @@ def stream_sales_by_day(spark: SparkSession, d: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, d: str) -> DataFrame:
-    return SEG.customer_segments(_fact(spark, d))
+    return SEG.customer_segments(_fact(spark, d), _customers(spark, d))
 
 
 def return_risk_model(spark: SparkSession, d: str) -> DataFrame:

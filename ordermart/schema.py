@@ -67,11 +67,6 @@ def raw_feed_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def raw_export_schema() -> T.StructType:
-    """All-text schema of one export CSV file (header names already normalized)."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in EXPORT_COLUMNS])
-
-
 # Declared warehouse column types: (name, Spark SQL type, nullable, max text length or None).
 WAREHOUSE_DDL: dict[str, list[tuple[str, str, bool, int | None]]] = {
     "dim_products": [

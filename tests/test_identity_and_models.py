@@ -3,6 +3,8 @@ whose answer is known."""
 
 import datetime as dt
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -53,6 +55,16 @@ def test_identity_chain_links_through_shared_addresses(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1)}
 
 
+def test_identity_chain_needs_few_rounds(spark):
+    # A made-up chain: each of 1,000 IDs shares an address with the next one.
+    rows = [(f"C{i:04d}", f"a{i + k}@e") for i in range(1000) for k in (0, 1)]
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = len(list(folder.iterdir()))
+    found = customer_identity_clusters(spark.createDataFrame(rows, "customer_id string, customer_email string")).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in found} == {("C0000", 1000)} and len(found) == 1000
+    assert len(list(folder.iterdir())) - before <= 14
+
+
 def test_segments_follow_rules(spark):
     # Made-up sales: customer c<i> buys i orders, the last one i days before the end.
     rows = []
@@ -66,6 +78,9 @@ def test_segments_follow_rules(spark):
     assert "Unknown" not in seg and len(seg) == 20
     assert seg["c20"].segment == "Champions" and seg["c01"].segment == "Lost"
     assert all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 for r in seg.values())
+    customers = spark.createDataFrame([("c01",), ("idle",), ("idle",), ("Unknown",)], "customer_id string")
+    idle = [r for r in customer_segments(fact, customers).collect() if r.segment == "No purchase"]
+    assert [(r.customer_id, r.frequency) for r in idle] == [("idle", None)]
     measures = {r.customer_id: r for r in rfm_measures(fact).collect()}
     assert measures["c05"].frequency == 5 and measures["c05"].monetary == 250.0
 

@@ -1,6 +1,7 @@
 """Scans and sinks: CSV text in a column, CSV files, warehouse files, JDBC and the run log."""
 
 import csv
+import glob
 import io
 import os
 
@@ -71,8 +72,14 @@ def test_csv_sink_round_trip(spark, odd, tmp_dir):
     blank_to_null = raw.select([F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes])
     assert back.count() == raw.count()
     assert back.exceptAll(blank_to_null).isEmpty() and blank_to_null.exceptAll(back).isEmpty()
-    header = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], encoding="utf-8").readline()
-    assert header.strip().split(",")[:3] == ["order_id", "order_date", "customer_id"]
+    header = next(csv.reader(open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], encoding="utf-8")))
+    assert header == raw.columns
+
+
+def test_csv_quotes_surrounding_white_space(spark, tmp_dir):
+    write_csv(spark.createDataFrame([(" a ", None), ("b", 'c"d')], "x string, y string").coalesce(1), f"{tmp_dir}/csv")
+    (file,) = glob.glob(f"{tmp_dir}/csv/*.csv")
+    assert open(file).read() == '"x","y"\n" a ",""\n"b","c""d"\n'
 
 
 def test_warehouse_file_sink_is_idempotent(spark, odd, tmp_dir):
