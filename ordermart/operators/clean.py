@@ -81,15 +81,32 @@ def filter_positive_quantity(df: DataFrame, column: str = "quantity") -> DataFra
     return df.where(F.col(column) > 0)
 
 
+def exact_medians(df: DataFrame, columns: dict[str, Column], accuracy: int = 100000) -> DataFrame:
+    """One row with the exact median of each double column (null if it has no values), from two passes.
+
+    The first pass finds two values that certainly enclose the median, by ``percentile_approx`` with
+    a margin of three times its rank error. The second moves all values outside to these two, which
+    leaves the median as it is, so that the task that merges the counts per value holds about
+    6 / ``accuracy`` of the distinct values only.
+    """
+    shares = [0.5 - 3 / accuracy, 0.5 + 3 / accuracy]
+    bounds = df.agg(*[F.percentile_approx(c, shares, accuracy).alias(n) for n, c in columns.items()])
+    around = bounds.select(F.struct(*columns)).scalar()
+    near = [
+        F.when(c.isNotNull(), F.greatest(F.least(c, around[n][1]), around[n][0])).alias(n) for n, c in columns.items()
+    ]
+    return df.select(*near).agg(*[F.median(n).alias(n) for n in columns])
+
+
 def median_of(df: DataFrame, column: str, approx: bool = False, accuracy: int = 100000) -> DataFrame:
     """One-row frame holding the median of ``column`` over every row of ``df``.
 
-    The exact median merges a count per distinct value, which suits prices and ages. With
-    ``approx=True`` it is ``percentile_approx`` with the given accuracy (rank error 1/accuracy).
+    With ``approx=True`` it is ``percentile_approx`` with the given accuracy (rank error 1/accuracy).
     """
     c = F.col(column).cast("double")
-    agg = F.percentile_approx(c, 0.5, accuracy) if approx else F.median(c)
-    return df.select(agg.alias(column))
+    if approx:
+        return df.select(F.percentile_approx(c, 0.5, accuracy).alias(column))
+    return exact_medians(df, {column: c}, accuracy)
 
 
 def _impute_median(df: DataFrame, column: str, approx: bool, value: Column | None) -> DataFrame:
@@ -141,26 +158,25 @@ def impute_age_median(
 
 
 def imputation_medians(positive: DataFrame, approx: bool = False, accuracy: int = 100000) -> DataFrame:
-    """One row with both medians the cleaning imputes with, from a single pass.
+    """One row with both medians the cleaning imputes with.
 
     ``positive`` holds the lines left after the key and quantity filters. The price median is
     taken over them. The age median is taken over the lines that survive the price filter after
     imputation: those with a price of at least 0, plus those without a price when the price
-    median itself is at least 0 (they receive it). Both candidate age medians are computed in the
-    same pass and the price median picks one, so the result equals running the steps in order.
+    median itself is at least 0 (they receive it). Both candidate age medians are computed along with
+    the price median, which picks one, so the result equals running the steps in order.
     """
-    if approx:
-        def med(c: Column) -> Column:
-            return F.percentile_approx(c, 0.5, accuracy)
-    else:
-        med = F.median
     price = F.col("unit_price").cast("double")
     age = F.col("customer_age").cast("double") if "customer_age" in positive.columns else F.lit(None).cast("double")
-    row = positive.agg(
-        med(price).alias("price_median"),
-        med(F.when((price >= 0) | price.isNull(), age)).alias("_age_if_filled"),
-        med(F.when(price >= 0, age)).alias("_age_if_dropped"),
-    )
+    columns = {
+        "price_median": price,
+        "_age_if_filled": F.when((price >= 0) | price.isNull(), age),
+        "_age_if_dropped": F.when(price >= 0, age),
+    }
+    if approx:
+        row = positive.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(n) for n, c in columns.items()])
+    else:
+        row = exact_medians(positive, columns, accuracy)
     return row.select(
         "price_median",
         F.when(F.col("price_median") >= 0, F.col("_age_if_filled")).otherwise(F.col("_age_if_dropped")).alias("age_median"),
