@@ -195,13 +195,15 @@ def run_star_pipeline(
     declared_types: bool = False,
     connection_url: str | None = None,
     connection_properties: dict[str, str] | None = None,
+    declared_fact: str | None = None,
 ) -> tuple[dict[str, DataFrame], StageResult]:
     """Build the star schema from clean lines and store each table, replacing earlier copies.
 
     Tables go to ``<warehouse_path>/<table>`` as Parquet (fact split by year and month), ordered by
     their declared key, or to a database when ``connection_url`` is given; with ``declared_types`` its
     tables keep their declaration and only their rows are replaced. Row counts are observed during
-    the writes of files. On failure a record with zero rows is logged and the error raised.
+    the writes of files. ``declared_fact`` names the catalog's table over the stored fact, whose months are
+    then made known to it. On failure a record with zero rows is logged and the error raised.
     """
     start = time.monotonic()
     try:
@@ -218,6 +220,8 @@ def run_star_pipeline(
             paths = write_to_warehouse(tables, warehouse_path, row_counts=detail)
             stored = {n: spark.read.parquet(p) for n, p in paths.items()}
             detail = {n: detail[n] for n in WAREHOUSE_TABLES}
+            if declared_fact:
+                spark.catalog.recoverPartitions(declared_fact)
     except Exception as exc:
         if run_log_path:
             append_run_record(
@@ -290,9 +294,8 @@ def run_full_etl(
         _, res = run_star_pipeline(
             spark, clean, warehouse_path, run_log_path, declared_types=True,
             connection_url=connection_url, connection_properties=connection_properties,
+            declared_fact=None if connection_url else f"{database}.fact_sales" if database else "fact_sales",
         )
-        if not connection_url:
-            spark.catalog.recoverPartitions(f"{database}.fact_sales" if database else "fact_sales")
         results.append(res)
     except Exception as exc:
         results.append(StageResult(STAR_PIPELINE, "failure", 0, error=str(exc)))
