@@ -4,8 +4,8 @@ The pages of a host are merged into one tree: elements with the same path of tag
 one node. A node that shows the same few texts and the same child elements on page after page is
 part of the site's frame, and one whose content keeps changing is what the pages are about. Both
 are measured by entropy, and nodes below a threshold are removed from every page of the host. Tags
-and class names that state their purpose (nav, footer, article, "ad", ...) have a fixed importance,
-which also decides for hosts with too few pages to compare.
+and class names that state that they are no text (nav, footer, "ad", ...) are always removed; being inside
+an article or main element raises a node's importance.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 THRESHOLD = 0.4
 LEAST_PAGES = 20
 SLICES = 64
+# What an article or main element adds to the importance of the nodes inside.
+MAIN_BONUS = 0.25
+IN_MAIN = r"/(article|main)([./]|$)"
 
 
 def blocks(html: str | None) -> Iterator[tuple[str, str, bool]]:
@@ -115,9 +118,8 @@ def style_nodes(pages: DataFrame) -> DataFrame:
             rows = []
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 nodes: dict[str, list[str]] = {}
-                for path, text, main in blocks(html.as_py()):
-                    if not main:
-                        nodes.setdefault(path, []).append(text)
+                for path, text, _ in blocks(html.as_py()):
+                    nodes.setdefault(path, []).append(text)
                 rows += [{"host": site, "path": p, "content": crc32(" ".join(t).encode()), "layout": len(t)} for p, t in nodes.items()]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("path", pa.string()), ("content", pa.int64()), ("layout", pa.int64())]))
 
@@ -153,7 +155,7 @@ def extract_text(pages: DataFrame, threshold: float = THRESHOLD, least_pages: in
     pages = pages.drop("text")
     removed = (
         node_importance(style_nodes(pages))
-        .where((F.col("n_pages") >= least_pages) & (F.col("importance") < threshold))
+        .where((F.col("n_pages") >= least_pages) & (F.col("importance") + F.when(F.col("path").rlike(IN_MAIN), MAIN_BONUS).otherwise(0) < threshold))
         .groupBy(F.col("host").alias("site")).agg(F.collect_set("path").alias("removed"))
     )
     # A large site is dealt out to SLICES tasks; its few removed nodes are repeated for each.
@@ -167,7 +169,7 @@ def extract_text(pages: DataFrame, threshold: float = THRESHOLD, least_pages: in
             texts = []
             for html, off in zip(batch.column("html"), batch.column(paths), strict=True):
                 drop = set(off.as_py() or ())
-                texts.append(" ".join(text for path, text, main in blocks(html.as_py()) if main or path not in drop))
+                texts.append(" ".join(text for path, text, _ in blocks(html.as_py()) if path not in drop))
             kept = [n for n in batch.schema.names if n not in (site, part, paths)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.string())], [*kept, "text"])
 

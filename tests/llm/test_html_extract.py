@@ -41,3 +41,9 @@ def test_frame_of_a_site_is_learned(spark):
     assert importance["/div.story/p"] == pytest.approx(1)
     assert importance["/div.bottom"] == pytest.approx(0)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_repeated_box_inside_the_article_is_removed(spark):
+    page = "<article><h1>title {0}</h1><div class=box>write to us</div><p>made-up story {0}</article>"
+    pages = spark.createDataFrame([(i, "https://made.example/", page.format(i), None, None) for i in range(40)], SCHEMA)
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"title {i} made-up story {i}" for i in range(40)}
