@@ -41,9 +41,8 @@ FRAME_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)(?:>|\Z)", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-# A node is removed below this importance, on hosts with at least so many pages that have the node.
+# A node is removed below this importance.
 THRESHOLD = 0.4
-LEAST_PAGES = 20
 SLICES = 64
 # What an article or main element adds to the importance of the nodes inside.
 MAIN_BONUS = 0.25
@@ -111,7 +110,10 @@ def site_of(url: Column) -> Column:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """One row per page and node with text: ``host``, ``path``, hashes of its ``content`` and ``layout``."""
+    """One row per page and node with text: ``host``, ``page``, ``path``, ``content`` and ``layout``.
+
+    ``page`` and ``content`` are hashes of the text of the page and of the node, so copies of a page count once.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,10 +122,11 @@ def style_nodes(pages: DataFrame) -> DataFrame:
                 nodes: dict[str, list[str]] = {}
                 for path, text, _ in blocks(html.as_py()):
                     nodes.setdefault(path, []).append(text)
-                rows += [{"host": site, "path": p, "content": crc32(" ".join(t).encode()), "layout": len(t)} for p, t in nodes.items()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("path", pa.string()), ("content", pa.int64()), ("layout", pa.int64())]))
+                page = crc32("\n".join(" ".join(t) for t in nodes.values()).encode())
+                rows += [{"host": site, "page": page, "path": p, "content": crc32(" ".join(t).encode()), "layout": len(t)} for p, t in nodes.items()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("content", pa.int64()), ("layout", pa.int64())]))
 
-    return pages.select(site_of(F.col("url")).alias("host"), "html").mapInArrow(scan, "host string, path string, content long, layout long")
+    return pages.select(site_of(F.col("url")).alias("host"), "html").mapInArrow(scan, "host string, page long, path string, content long, layout long").distinct()
 
 
 def node_importance(nodes: DataFrame) -> DataFrame:
@@ -146,7 +149,12 @@ def node_importance(nodes: DataFrame) -> DataFrame:
     )
 
 
-def extract_text(pages: DataFrame, threshold: float = THRESHOLD, least_pages: int = LEAST_PAGES) -> DataFrame:
+def with_few_pages(importance: Column, n_pages: Column) -> Column:
+    """Importance with one more page assumed on which the node matters fully: one page proves nothing, two equal ones do."""
+    return (importance * n_pages + 1) / (n_pages + 1)
+
+
+def extract_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``, the main text of each page: blocks in page order, joined by one space.
 
     ``pages`` has ``url`` and ``html``; all rows and other columns are kept (an earlier ``text`` is
@@ -155,7 +163,7 @@ def extract_text(pages: DataFrame, threshold: float = THRESHOLD, least_pages: in
     pages = pages.drop("text")
     removed = (
         node_importance(style_nodes(pages))
-        .where((F.col("n_pages") >= least_pages) & (F.col("importance") + F.when(F.col("path").rlike(IN_MAIN), MAIN_BONUS).otherwise(0) < threshold))
+        .where((F.col("n_pages") > 1) & (with_few_pages(F.col("importance"), F.col("n_pages")) + F.when(F.col("path").rlike(IN_MAIN), MAIN_BONUS).otherwise(0) < threshold))
         .groupBy(F.col("host").alias("site")).agg(F.collect_set("path").alias("removed"))
     )
     # A large site is dealt out to SLICES tasks; its few removed nodes are repeated for each.

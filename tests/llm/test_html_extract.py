@@ -47,3 +47,11 @@ def test_repeated_box_inside_the_article_is_removed(spark):
     page = "<article><h1>title {0}</h1><div class=box>write to us</div><p>made-up story {0}</article>"
     pages = spark.createDataFrame([(i, "https://made.example/", page.format(i), None, None) for i in range(40)], SCHEMA)
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"title {i} made-up story {i}" for i in range(40)}
+
+
+def test_small_site_is_judged_from_its_second_page(spark):
+    page = "<div class=top>made-up slogan</div><div class=story>story {}</div>"
+    rows = [(i, "https://two.example/", page.format(i), None, None) for i in range(2)]
+    rows += [(i, "https://copies.example/", page.format("one"), None, None) for i in range(10, 13)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {0: "story 0", 1: "story 1"} | dict.fromkeys(range(10, 13), "made-up slogan story one")
