@@ -1,7 +1,7 @@
 """Main text of web pages by a style tree per site.
 
 The pages of a host are merged into one tree: elements with the same path of tags and classes are
-one node. A node that shows the same few texts and the same child elements on page after page is
+one node, where only classes that recur across the site count. A node that shows the same few texts and the same child elements on page after page is
 part of the site's frame, and one whose content keeps changing is what the pages are about. Both
 are measured by entropy, and nodes below a threshold are removed from every page of the host. Tags
 and class names that state that they are no text (nav, footer, "ad", ...) are always removed; being inside
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..sources.tables import read_table, work_root
 from .columns import free_name
 
 # Elements that are never text of the page, with all they contain.
@@ -39,11 +39,16 @@ WHOLE = frozenset(["html", "body", "main", "article"])
 FRAME_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header login masthead menu nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)(?:>|\Z)", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # A node is removed below this importance.
 THRESHOLD = 0.4
 SLICES = 64
+# A class counts in paths if this share of the site's pages has it, and two at least. Others name single pages or
+# topics. The share also bounds the number of classes of a site.
+COMMON = 0.05
+# Where a path is split into its tags and classes.
+STEPS = "(?=[./])"
 # What an article or main element adds to the importance of the nodes inside.
 MAIN_BONUS = 0.25
 IN_MAIN = r"/(article|main)([./]|$)"
@@ -91,12 +96,14 @@ def blocks(html: str | None) -> Iterator[tuple[str, str, bool]]:
                 stack.pop()
             if tag in CLOSES:
                 close(CLOSES[tag], LISTS)
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
+            named = [(name.lower(), (a or b or c).lower()) for name, a, b, c in NAMES.findall(attributes)] if attributes else []
+            names = " ".join(value for _, value in named)
+            classes = "".join(f".{c}" for name, value in named if name == "class" for c in re.sub("[./]", "_", value).split())
             _, path, hidden, main = stack[-1]
             main = main or tag in MAIN
             framed = names and tag not in WHOLE and FRAME_NAMES & set(re.split(r"[^a-z]+", names))
             hidden = hidden or tag in HIDDEN or bool(framed)
-            stack.append((tag, f"{path}/{tag}{'.' if names else ''}{'.'.join(names.split())}", hidden, main))
+            stack.append((tag, f"{path}/{tag}{classes}", hidden, main))
             if tag in RAW:
                 stop = re.compile(f"</{tag}", re.I).search(html, at)
                 at = stop.start() if stop else len(html)
@@ -104,6 +111,11 @@ def blocks(html: str | None) -> Iterator[tuple[str, str, bool]]:
     yield from block()
 
 
+def common_path(path: str, classes: set[str]) -> str:
+    """A path with only the given classes."""
+    return "".join(step for step in re.split(STEPS, path) if not step.startswith(".") or step in classes)
+
+
 def site_of(url: Column) -> Column:
     """Host of a URL in lower case; empty if there is none."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?i)^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -129,6 +141,28 @@ def style_nodes(pages: DataFrame) -> DataFrame:
     return pages.select(site_of(F.col("url")).alias("host"), "html").mapInArrow(scan, "host string, page long, path string, content long, layout long").distinct()
 
 
+def common_classes(nodes: DataFrame) -> DataFrame:
+    """The classes that recur across each host's pages: ``host``, ``classes``."""
+    steps = F.filter(F.split("path", STEPS), lambda step: step.startswith("."))
+    seen = nodes.select("host", "page", F.explode(steps).alias("class")).distinct().groupBy("host", "class").agg(F.count(F.lit(1)).alias("n"))
+    sites = nodes.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_site"))
+    return (
+        seen.join(sites, "host").where(F.col("n") >= F.greatest(F.lit(2), F.col("n_site") * COMMON))
+        .groupBy("host").agg(F.collect_set("class").alias("classes"))
+    )
+
+
+def merged_nodes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """The nodes with only common ``classes`` in their paths; those of a page that then share a path are one."""
+    slices = classes.select("host", "classes", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+    common = F.coalesce("classes", F.array().cast("array<string>"))
+    path = F.array_join(F.filter(F.split("path", STEPS), lambda step: ~step.startswith(".") | F.array_contains(common, step)), "")
+    return (
+        nodes.withColumn("slice", F.pmod("page", F.lit(SLICES)).cast("int")).join(slices, ["host", "slice"], "left")
+        .groupBy("host", "page", path.alias("path")).agg(F.sum("content").alias("content"), F.sum("layout").alias("layout"))
+    )
+
+
 def node_importance(nodes: DataFrame) -> DataFrame:
     """Importance of each node of a site from 0 (the same on all pages) to 1 (always different).
 
@@ -161,24 +195,28 @@ def extract_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     replaced). Null or empty pages have an empty text; pages without a URL form one site.
     """
     pages = pages.drop("text")
+    work_root(pages.sparkSession)  # checkpoints need the session's shared folder
+    nodes = style_nodes(pages).checkpoint()
+    common = common_classes(nodes)
     removed = (
-        node_importance(style_nodes(pages))
+        node_importance(merged_nodes(nodes, common))
         .where((F.col("n_pages") > 1) & (with_few_pages(F.col("importance"), F.col("n_pages")) + F.when(F.col("path").rlike(IN_MAIN), MAIN_BONUS).otherwise(0) < threshold))
         .groupBy(F.col("host").alias("site")).agg(F.collect_set("path").alias("removed"))
+        .join(common.withColumnRenamed("host", "site"), "site", "left")
     )
     # A large site is dealt out to SLICES tasks; its few removed nodes are repeated for each.
-    site, part, paths = (free_name(pages, n) for n in ("site", "slice", "removed"))
+    site, part, paths, known = (free_name(pages, n) for n in ("site", "slice", "removed", "classes"))
     keyed = pages.withColumns({site: site_of(F.col("url")), part: F.pmod(F.xxhash64("url", "html"), F.lit(SLICES)).cast("int")})
-    repeated = removed.select(F.col("site").alias(site), F.col("removed").alias(paths), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias(part))
+    repeated = removed.select(F.col("site").alias(site), F.col("removed").alias(paths), F.col("classes").alias(known), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias(part))
     joined = keyed.join(repeated, [site, part], "left")
 
     def main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, off in zip(batch.column("html"), batch.column(paths), strict=True):
-                drop = set(off.as_py() or ())
-                texts.append(" ".join(text for path, text, _ in blocks(html.as_py()) if path not in drop))
-            kept = [n for n in batch.schema.names if n not in (site, part, paths)]
+            for html, off, classes in zip(batch.column("html"), batch.column(paths), batch.column(known), strict=True):
+                drop, shared = set(off.as_py() or ()), set(classes.as_py() or ())
+                texts.append(" ".join(text for path, text, _ in blocks(html.as_py()) if not drop or common_path(path, shared) not in drop))
+            kept = [n for n in batch.schema.names if n not in (site, part, paths, known)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     return joined.mapInArrow(main_text, pages.withColumn("text", F.lit("")).schema)

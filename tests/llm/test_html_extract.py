@@ -55,3 +55,9 @@ def test_small_site_is_judged_from_its_second_page(spark):
     rows += [(i, "https://copies.example/", page.format("one"), None, None) for i in range(10, 13)]
     texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert texts == {0: "story 0", 1: "story 1"} | dict.fromkeys(range(10, 13), "made-up slogan story one")
+
+
+def test_names_of_single_pages_do_not_split_the_site(spark):
+    page = "<body class='page postid-{0}'><div id=post-{0} class='post-{0}'><div class=box>made-up slogan</div><div class=story>story {0}</div></div>"
+    pages = spark.createDataFrame([(i, "https://blog.example/", page.format(i), None, None) for i in range(40)], SCHEMA)
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"story {i}" for i in range(40)}
