@@ -1,7 +1,7 @@
 """Licence notices in texts: fixed phrases, and text blocks that contain most words of a notice.
 
-A block is one line of a text. It matches a notice if it has at least ``threshold`` of the notice's
-distinct words. The search is an exact set-similarity join: the notices' words are ordered from the
+A block is one line of a text, or a run of lines over which a notice is wrapped. It matches a notice if it
+has at least ``threshold`` of the notice's distinct words. The search is an exact set-similarity join: the notices' words are ordered from the
 rarest in the whole corpus to the most frequent, and a block that shares enough words with a notice
 must have one of its first few. Only blocks with such a word are joined; their length and the places
 of the shared word in both orders then rule out most of the rest before the words are counted.
@@ -65,6 +65,65 @@ def rarest_first(texts: DataFrame, vocabulary: list[str]) -> list[str]:
     return [w for _, w in sorted((counts[k] or 0, w) for k, w in enumerate(vocabulary))]
 
 
+def word_ranks(text: Column, order: list[str]) -> Column:
+    """The places in ``order`` of the words that a text has, from 1, sorted."""
+    found = F.regexp_extract_all(text, F.lit(any_word(order)), F.lit(0))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda w: F.array_position(F.array(*map(F.lit, order)), F.lower(w)).cast("int"))))
+
+
+def wrapped_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], order: list[str], threshold: float) -> DataFrame:
+    """Notices that stand in several lines and in none of them alone: ``doc_id``, first ``line_no``, ``label``, ``containment``.
+
+    The lines between the first and the last of a run have no more words than the notice, so that words
+    scattered over a long text are no notice. Lines without a word don't count.
+    """
+    known = []
+    for label, notice in notices:
+        ranks = sorted(order.index(w) + 1 for w in notice_words(notice))
+        known.append(F.struct(
+            F.lit(label).alias("label"), F.array(*map(F.lit, ranks)).alias("notice"),
+            F.lit(math.ceil(threshold * len(ranks) - 1e-9)).alias("least"), F.lit(len(re.findall("[0-9a-z]+", notice.lower()))).alias("total"),
+        ))
+    possible = let(word_ranks(F.col("text"), order), lambda found: F.filter(F.array(*known), lambda n: F.size(F.array_intersect(n["notice"], found)) >= n["least"]))
+    lines = F.filter(
+        F.transform(
+            F.split("text", "\n"),
+            lambda line, k: F.struct(k.alias("line_no"), F.size(words(line, ALNUM_WORD)).alias("n_words"), word_ranks(line, order).alias("block")),
+        ),
+        lambda line: line["n_words"] > 0,
+    )
+
+    def longer(run: Column, line: Column) -> Column:
+        inner, block = run["inner"] + run["last"], F.array_union(run["block"], line["block"])
+        shared = F.size(F.array_intersect("notice", block))
+        ends = (run["size"] == 0) & (inner <= F.col("total")) & (shared >= F.col("least"))
+        return F.struct(
+            (run["n"] + 1).alias("n"), inner.alias("inner"), F.when(run["n"] == 0, 0).otherwise(line["n_words"]).alias("last"), block.alias("block"),
+            F.when(ends, run["n"] + 1).otherwise(run["size"]).alias("size"), F.when(ends, shared).otherwise(run["shared"]).alias("shared"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("n"), F.lit(0).alias("inner"), F.lit(0).alias("last"), F.array().cast("array<int>").alias("block"),
+        F.lit(0).alias("size"), F.lit(0).alias("shared"),
+    )
+
+    def run_from(line: Column, k: Column) -> Column:
+        run = F.aggregate(F.slice("lines", k + 1, F.col("total") + 2), start, longer)
+        return let(run, lambda r: F.struct(line["line_no"].alias("line_no"), r["size"].alias("size"), (r["shared"] / F.size("notice")).alias("containment")))
+
+    def shortest(runs: Column) -> Column:
+        """Runs of more than one line that still end later when their first line is left out."""
+        after = lambda k: F.get(runs, k + 1)["size"]
+        return F.filter(runs, lambda r, k: (r["size"] > 1) & (F.coalesce(after(k), F.lit(0)).isin(0) | (after(k) + 1 > r["size"])))
+
+    return (
+        texts.where(F.col("text").contains("\n")).select("doc_id", "text", F.inline(possible))
+        .select("doc_id", "label", "notice", "least", "total", lines.alias("lines"))
+        .select("doc_id", "label", F.inline(let(F.transform("lines", run_from), shortest)))
+        .select("doc_id", "line_no", "label", "containment")
+    )
+
+
 def notice_blocks(
     docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -92,14 +151,7 @@ def notice_blocks(
         .where(F.col("line").rlike(has_first))
         .select(
             "doc_id", "line_no",
-            F.sort_array(
-                F.array_distinct(
-                    F.transform(
-                        F.regexp_extract_all("line", F.lit(any_word(order)), F.lit(0)),
-                        lambda w: F.array_position(F.array(*map(F.lit, order)), F.lower(w)).cast("int"),
-                    )
-                )
-            ).alias("block"),
+            word_ranks(F.col("line"), order).alias("block"),
         )
     )
     shared = F.size(F.array_intersect("notice", "block"))
@@ -114,6 +166,7 @@ def notice_blocks(
         )
         .where(shared >= F.col("least"))
         .select("doc_id", "line_no", "label", (shared / F.size("notice")).alias("containment"))
+        .unionByName(wrapped_notices(texts.where(F.col("text").rlike(has_first)), notices, order, threshold))
         .groupBy("doc_id", "line_no", "label")
         .agg(F.max("containment").alias("containment"))
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from ordermart.llm.license_scan import NOTICES, PHRASES, notice_blocks, notice_words, scan_licenses
 
@@ -54,5 +55,14 @@ def test_phrases(spark):
         assert 0 <= r.score <= 1
 
 
+def test_wrapped_notices(spark):
+    mit, bsd = NOTICES[1][1], NOTICES[8][1]
+    texts = [f"Made-up title\n\n{textwrap.fill(notice, width)}\n\nMore text." for notice in (mit, bsd) for width in (80, 30)]
+    texts.append("\n".join(f"{w} and many other words that stand between those of the notice, line after line of them" for w in mit.split()))
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {0: "mit", 1: "mit", 2: "bsd", 3: "bsd", 4: ""}
+    assert {(r.doc_id, r.line_no) for r in notice_blocks(docs).collect()} >= {(0, 2), (2, 2)}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
