@@ -137,16 +137,21 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = COSINE, recall: flo
     signed = project(classes, n_projections(cosine, recall)).checkpoint()
     ends = signed.select("node", "signs", F.inline("ends"))
 
-    # Balls: each vector joins the least of the heads within half the angle, which lead the slots that it is in.
+    # Balls: of the vectors that lead the slots it is in, each vector joins the least within half the angle.
     angle = math.acos(cosine)
     heads = ends.groupBy("slot").agg(F.max_by(F.struct("node", "signs"), F.struct("value", "node")).alias("head"))
     to_heads = (
-        ends.join(heads, "slot").where((F.col("node") != F.col("head.node")) & may_be_within(F.lit(angle / 2), F.col("signs"), F.col("head.signs")))
-        .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= COLLISIONS)
+        ends.join(heads, "slot").where(may_be_within(F.lit(angle / 2), F.col("signs"), F.col("head.signs")))
+        .select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
     )
     # A little less than half the angle, so that rounding can't link vectors beyond the threshold.
-    joined = with_cosine(to_heads.select("a", "b"), classes).where(F.col("cosine") >= math.cos(angle / 2) + 1e-9)
-    joined = joined.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(F.col("b").alias("ball"), F.acos(F.least("cosine", F.lit(1.0))).alias("radius"))).alias("head"))
+    within = math.cos(angle / 2) + 1e-9
+    best = F.min(F.struct(F.col("b").alias("ball"), F.acos(F.least("cosine", F.lit(1.0))).alias("radius"))).alias("head")
+    joined = with_cosine(to_heads, classes).where(F.col("cosine") >= within).groupBy(F.col("a").alias("node")).agg(best).checkpoint()
+    # Then it follows its head into that one's ball, if it is within reach there too.
+    onward = joined.join(joined.select(F.col("node").alias("next"), F.col("head.ball").alias("b")), F.col("head.ball") == F.col("next")).where("b < head.ball")
+    moved = with_cosine(onward.select(F.col("node").alias("a"), "b"), classes).where(F.col("cosine") >= within).groupBy(F.col("a").alias("node")).agg(best)
+    joined = joined.join(moved.withColumnRenamed("head", "onward"), "node", "left").select("node", F.coalesce("onward", "head").alias("head"))
     members = classes.select("node", "copies").join(joined, "node", "left").select(
         "node", "copies", F.coalesce("head.ball", "node").alias("ball"), F.coalesce("head.radius", F.lit(0.0)).alias("radius")
     ).checkpoint()
