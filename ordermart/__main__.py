@@ -4,6 +4,7 @@ Examples::
 
     python -m ordermart full-etl --tables /data/orders --out /data/run1
     python -m ordermart load-exports --source /inbox --out /data/run1
+    python -m ordermart dashboard --warehouse /data/run1/warehouse --out /data/dashboard
     python -m ordermart star --clean /data/run1/staging --out /data/run1
     python -m ordermart runs success_rate --log /data/run1/run_log --out /data/rates
     python -m ordermart report top_products --tables /data/orders --format json --out /data/top
@@ -28,7 +29,7 @@ REPORTS = [
     "unparsed_dates", "late_line_audit", "label_variants", "customer_segments",
     "daily_revenue_forecast", "customer_identity_clusters", "sales_by_category", "customer_lifetime",
     "customer_cohorts", "products_bought_together", "delivery_lead_time", "dim_customers_history",
-    "fact_reconciliation",
+    "fact_reconciliation", "sales_price_changes",
 ]
 RUN_REPORTS = {"success_rate": run_success_rate, "outages": run_outages}
 
@@ -52,6 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source", required=True, help="folder of CSV files")
     load.add_argument("--out", required=True, help="folder for clean CSV, warehouse, staging, run log and the file report")
 
+    load.add_argument("--url", default=None, help="JDBC URL of a relational database to store the star tables in instead")
+
+    dashboard = sub.add_parser("dashboard", help="answer the four dashboard reports from a stored warehouse")
+    dashboard.add_argument("--warehouse", required=True, help="warehouse folder of an earlier run, or the JDBC URL of its database")
+    dashboard.add_argument("--out", required=True, help="folder for the result, as JSON")
+
     star = sub.add_parser("star", help="build the star schema from stored clean lines")
     star.add_argument("--clean", required=True, help="folder of clean lines (the staging folder of an earlier run)")
     star.add_argument("--out", required=True, help="folder for warehouse and run log")
@@ -92,11 +99,14 @@ def main(argv: list[str] | None = None) -> int:
         )
         return 0
     if args.command == "load-exports":
-        exports.load_exports(spark, args.source, args.out).write.mode("overwrite").json(f"{args.out.rstrip('/')}/files")
+        exports.load_exports(spark, exports.read_export_folder(spark, args.source), args.out, args.url).write.mode("overwrite").json(f"{args.out.rstrip('/')}/files")
+        return 0
+    if args.command == "dashboard":
+        exports.stored_reports(spark, args.warehouse).write.mode("overwrite").json(args.out)
         return 0
     if args.command == "star":
         out = args.out.rstrip("/")
-        pipelines.run_star_pipeline(spark, spark.read.parquet(args.clean), f"{out}/warehouse", f"{out}/run_log")
+        pipelines.run_star_pipeline(spark, pipelines.staged_lines(spark, args.clean), f"{out}/warehouse", f"{out}/run_log")
         return 0
     if args.command == "runs":
         RUN_REPORTS[args.name](read_run_log_files(spark, args.log)).write.mode("overwrite").json(args.out)

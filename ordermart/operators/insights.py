@@ -32,6 +32,24 @@ def sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def sales_price_changes(fact: DataFrame) -> DataFrame:
+    """Each sale with the price of its product on the last earlier day that it was sold, and the difference.
+
+    Of several prices on that day the highest counts. On a product's first day the three columns are null.
+    The days are put in order after each is reduced to one row, so a best-seller's sales are never
+    ordered in one task, only its days.
+    """
+    days = fact.groupBy("product_id", "date_key").agg(F.max("unit_price").alias("price"))
+    before = Window.partitionBy("product_id").orderBy("date_key")
+    days = days.select(
+        "product_id", "date_key", F.lag("date_key").over(before).alias("previous_date"), F.lag("price").over(before).alias("previous_price")
+    )
+    change = (F.col("unit_price") - F.col("previous_price")).cast("decimal(13,2)")
+    return fact.join(days, ["product_id", "date_key"]).select(
+        "order_id", "product_id", "date_key", "unit_price", "previous_date", "previous_price", change.alias("price_change")
+    )
+
+
 def customer_lifetime(fact: DataFrame) -> DataFrame:
     """First and last order date, distinct orders and gross revenue per customer ID."""
     return fact.groupBy("customer_id").agg(

@@ -143,6 +143,14 @@ FROM wh_fact_sales f JOIN wh_dim_products p ON f.product_id = p.product_id
 GROUP BY f.order_year, f.order_month, p.category
 """
 
+# Each sale with its product's price on the last earlier day of sale.
+SALES_PRICE_CHANGES_SQL = """
+WITH days AS (SELECT product_id, date_key, max(unit_price) AS price FROM wh_fact_sales GROUP BY ALL)
+SELECT f.order_id, f.product_id, f.date_key, f.unit_price, d.date_key AS previous_date,
+       d.price AS previous_price, CAST(f.unit_price - d.price AS DECIMAL(13,2)) AS price_change
+FROM wh_fact_sales f ASOF LEFT JOIN days d ON f.product_id = d.product_id AND f.date_key > d.date_key
+"""
+
 # First and last order, number of orders and revenue of each customer.
 CUSTOMER_LIFETIME_SQL = """
 SELECT customer_id, min(date_key) AS first_order_date, max(date_key) AS last_order_date,

@@ -279,6 +279,10 @@ def sales_by_category(spark: SparkSession, d: str) -> DataFrame:
     return I.sales_by_category(_fact(spark, d), _products(spark, d))
 
 
+def sales_price_changes(spark: SparkSession, d: str) -> DataFrame:
+    return I.sales_price_changes(_fact(spark, d))
+
+
 def customer_lifetime(spark: SparkSession, d: str) -> DataFrame:
     return I.customer_lifetime(_fact(spark, d))
 

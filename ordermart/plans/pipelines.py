@@ -1,8 +1,7 @@
 """End-to-end jobs: raw export → clean lines → star schema, with the quality gate and run log.
 
-``clean_lines`` is the lazy plan of the cleaning. ``run_clean_pipeline`` stages it once as Parquet
-(so the medians, the gate and the CSV write do not each recompute it), runs the gate on the staged
-copy, and only then replaces the clean output. ``run_star_pipeline`` builds and stores the four
+``clean_lines`` is the lazy plan of the cleaning. ``run_clean_pipeline`` writes it once, to a new folder, counts
+what the gate needs to know on the way, and only then records the new copy as the current one. ``run_star_pipeline`` builds and stores the four
 warehouse tables from clean lines, and ``run_full_etl`` chains cleaning, schema declaration and the
 star build, stopping at the first failed stage. Every stage appends one record to the run log,
 success or failure.
@@ -37,8 +36,7 @@ from ..functions.text import null_if_missing, text_to_double
 from ..schema import TABLE_KEYS, WAREHOUSE_TABLES
 from ..sources.csv_files import write_csv
 from ..sources.run_log import append_run_record
-from ..sources.tables import work_root
-from ..sources.warehouse import cast_to_declared, declare_jdbc, declare_warehouse, read_jdbc, write_jdbc, write_to_warehouse
+from ..sources.warehouse import cast_to_declared, declare_jdbc, declare_warehouse, read_jdbc, read_versioned, replace_versioned, write_jdbc, write_to_warehouse
 
 # Names under which the run log records the cleaning, schema-declaration and star-build stages.
 CLEAN_PIPELINE = "pandas_etl"
@@ -140,6 +138,11 @@ class StageError(RuntimeError):
         self.rows_in = rows_in
 
 
+def staged_lines(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The clean lines that the last successful cleaning stored."""
+    return read_versioned(spark, staging_path)
+
+
 def run_clean_pipeline(
     spark: SparkSession,
     raw: DataFrame,
@@ -150,29 +153,28 @@ def run_clean_pipeline(
 ) -> tuple[DataFrame, StageResult]:
     """Clean the raw lines, gate them, and replace the clean CSV output at ``output_path``.
 
-    The clean lines are checkpointed and checked first; ``staging_path`` (Parquet) and ``output_path`` keep
-    their earlier content unless every rule holds. Any failure is logged with the input row count (0 if
+    The clean lines are written once, as the next version of the table at ``staging_path``, and become its current
+    version if every rule holds; until then, and after a stop at any point, the earlier version stays.
+    :func:`staged_lines` reads the current one. ``output_path`` is only replaced after that. Any failure is logged with the input row count (0 if
     the input can't be counted) and raised as :class:`StageError`. Returns the staged clean lines and the result.
     """
     start = time.monotonic()
     rows_in = 0
-    work_root(spark)  # checkpoints need the session's shared folder
     try:
         rows_in = raw.count()
-        # The gate's counts are observed while the clean lines are checkpointed, so checking them
-        # costs no extra pass, and earlier copies are replaced only if every count is zero.
+        # The gate's counts are observed while the clean lines are written, so checking them costs no extra pass.
         clean = clean_lines(raw, approx_medians)
         measures, names = quality_measures(clean)
         gate = Observation("clean_gate")
-        checked = clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures).checkpoint()
-        measured = gate.get
-        failures = gate_failures(measured, names)
-        if failures:
-            raise QualityGateError(f"quality rules broken: {failures}")
-        checked.write.mode("overwrite").parquet(staging_path)
-        staged = spark.read.parquet(staging_path)
+
+        def pass_gate() -> None:
+            if failures := gate_failures(gate.get, names):
+                raise QualityGateError(f"quality rules broken: {failures}")
+
+        replace_versioned(spark, clean.observe(gate, F.count(F.lit(1)).alias("_rows"), *measures), staging_path, pass_gate)
+        staged = staged_lines(spark, staging_path)
         write_csv(staged, output_path)
-        rows_out = int(measured["_rows"])
+        rows_out = int(gate.get["_rows"])
     except Exception as exc:
         if run_log_path:
             append_run_record(

@@ -16,6 +16,7 @@ parameters through ``spark.sql``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -116,15 +117,17 @@ def read_versioned(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(f"{table_path}/version={v:06d}")
 
 
-def replace_versioned(spark: SparkSession, df: DataFrame, table_path: str) -> int:
+def replace_versioned(spark: SparkSession, df: DataFrame, table_path: str, check: Callable[[], None] | None = None) -> int:
     """Write ``df`` as the next version of the table and record it; returns the new version.
 
     ``df`` may read the current version: the new copy goes to its own folder and becomes
-    current only once recorded.
+    current only once recorded. ``check`` runs between the two; if it raises, the earlier version stays current.
     """
     current = current_version(spark, table_path)
     nxt = 1 if current is None else current + 1
     df.write.mode("overwrite").parquet(f"{table_path}/version={nxt:06d}")
+    if check:
+        check()
     record = spark.createDataFrame(
         [(nxt,)], T.StructType([T.StructField("version", T.IntegerType(), False)])
     ).withColumn("committed_at", F.current_timestamp())

@@ -1,9 +1,14 @@
 """A folder of CSV exports with differing headers, from the files to the warehouse and the run log."""
 
+import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from ordermart.__main__ import main
 from ordermart.plans import pipelines
+from ordermart.plans.exports import stored_reports
 from ordermart.sources.tables import read_order_lines
 
 
@@ -35,6 +40,46 @@ def test_folder_of_exports(spark, tmp_dir):
     assert rates == {pipelines.CLEAN_PIPELINE: (2, 1.0), pipelines.STAR_PIPELINE: (2, 1.0)}
 
 
+def test_reports_from_the_stored_warehouse(spark, tmp_dir):
+    # Made-up exports: two days, an order of two lines, a cancelled order that counts too.
+    inbox = os.path.join(tmp_dir, "inbox")
+    os.makedirs(inbox)
+    header = "Order ID,Product ID,Customer ID,Customer Name,Product Name,Category,Quantity,Unit Price,Total Amount,Order Date,Customer Age,Order Status\n"
+    lines = [
+        "O1,P1,C1,Ann,Cup,Kitchen,2,3.00,5.50,2024-05-01,30,Delivered",
+        "O1,P2,C1,Ann,Pen,Office,1,1.25,1.25,2024-05-01,30,Delivered",
+        "O2,P1,C2,Bo,Cup,Kitchen,4,3.00,12.00,2024-05-03,40,Cancelled",
+    ]
+    with open(os.path.join(inbox, "may.csv"), "w") as f:
+        f.write(header + "\n".join(lines))
+    assert main(["load-exports", "--source", inbox, "--out", f"{tmp_dir}/out"]) == 0
+    os.rename(inbox, f"{inbox}-gone")
+    assert main(["dashboard", "--warehouse", f"{tmp_dir}/out/warehouse", "--out", f"{tmp_dir}/reports"]) == 0
+    found = {(r.report, r.position): json.loads(r.json) for r in spark.read.json(f"{tmp_dir}/reports").collect()}
+    money = {k: [v for v in row.values() if isinstance(v, float)] for k, row in found.items()}
+    assert sorted(found) == [
+        ("kpis", 1), ("sales_by_day", 1), ("sales_by_day", 2), ("top_customers", 1), ("top_customers", 2), ("top_products", 1), ("top_products", 2)
+    ]
+    assert found["kpis", 1]["total_orders"] == 3 and 18.75 in money["kpis", 1]
+    assert [money["sales_by_day", k] for k in (1, 2)] == [[7.25], [12.0]]
+    assert [(found["top_products", k]["product_name"], money["top_products", k]) for k in (1, 2)] == [("Cup", [18.0]), ("Pen", [1.25])]
+    assert [(found["top_customers", k]["customer_name"], money["top_customers", k]) for k in (1, 2)] == [("Bo", [12.0]), ("Ann", [7.25])]
+    with pytest.raises(AnalysisException):
+        stored_reports(spark, f"{tmp_dir}/nowhere")
+
+
+def test_a_broken_rule_or_a_stop_keeps_the_earlier_clean_lines(spark, odd, tmp_dir, monkeypatch):
+    raw = read_order_lines(spark, odd)
+    _, first = pipelines.run_clean_pipeline(spark, raw, f"{tmp_dir}/csv", f"{tmp_dir}/staging")
+    monkeypatch.setattr(pipelines, "gate_failures", lambda measured, names: {"made_up_rule": 1})
+    with pytest.raises(pipelines.StageError):
+        pipelines.run_clean_pipeline(spark, raw.limit(10), f"{tmp_dir}/csv", f"{tmp_dir}/staging")
+    assert pipelines.staged_lines(spark, f"{tmp_dir}/staging").count() == first.rows_processed
+    monkeypatch.undo()
+    _, second = pipelines.run_clean_pipeline(spark, raw.limit(10), f"{tmp_dir}/csv", f"{tmp_dir}/staging")
+    assert pipelines.staged_lines(spark, f"{tmp_dir}/staging").count() == second.rows_processed < first.rows_processed
+
+
 def test_full_etl_into_a_database_keeps_its_declarations(spark, odd, tmp_dir, monkeypatch):
     calls = []
     monkeypatch.setattr(pipelines, "declare_jdbc", lambda s, url, props: calls.append(("declare", url)) or 4)
