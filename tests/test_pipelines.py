@@ -93,12 +93,12 @@ def test_failed_gate_keeps_earlier_output(spark, odd, tmp_dir, monkeypatch):
     raw = read_order_lines(spark, odd)
     out, stage, log = (os.path.join(tmp_dir, p) for p in ("out", "stage", "log"))
     P.run_clean_pipeline(spark, raw, out, stage, log)
-    before = spark.read.parquet(stage).count(), spark.read.text(out).count()
+    before = P.staged_lines(spark, stage).count(), spark.read.text(out).count()
     monkeypatch.setattr(P, "gate_failures", lambda *_: {"made up": 1})
     with pytest.raises(P.StageError) as failed:
         P.run_clean_pipeline(spark, raw.limit(10), out, stage, log)
     assert isinstance(failed.value.__cause__, QualityGateError) and failed.value.rows_in == 10
-    assert (spark.read.parquet(stage).count(), spark.read.text(out).count()) == before
+    assert (P.staged_lines(spark, stage).count(), spark.read.text(out).count()) == before
     assert _log(spark, log)[-1].status == "failure"
 
 
