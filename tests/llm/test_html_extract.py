@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermart.llm.html_extract import blocks, extract_text, node_importance, style_nodes
+from ordermart.llm.html_extract import blocks, common_classes, extract_text, merged_nodes, node_importance, style_nodes, with_branch
 
 SCHEMA = "page_id long, url string, html string, site string, text string"
 
@@ -22,10 +22,15 @@ SCHEMA = "page_id long, url string, html string, site string, text string"
         ("cut off <p", "cut off"),
         ("</div></p>stray<div>ends", "stray ends"),
         ("<form><p>name</form>after", "after"),
+        ("<p title=don't>Hello it's me</p>", "Hello it's me"),
+        ("<p>if <math><mi>x</mi><mo>=</mo><mn>1</mn></math> then", "if x=1 then"),
+        ("<div class='ad-free story'><article>one</article></div><div class='post comments-open'>two</div><div class=social-history>three</div>", "one two three"),
+        ("<div class=comment-list><article>no</article></div><article class=comment>no</article><div id=cookieNotice>no</div><div class='col with-sidebar'>yes</div>", "yes"),
+        ("<p a='1' b=\"2>3\" c = '>' d=>x</p><p e=\"open>y", "x y"),
     ],
 )
 def test_blocks(html, text):
-    assert " ".join(t for _, t, _ in blocks(html)) == text
+    assert " ".join(t for _, t in blocks(html)) == text
 
 
 def test_frame_of_a_site_is_learned(spark):
@@ -37,8 +42,10 @@ def test_frame_of_a_site_is_learned(spark):
     assert found.columns == ["page_id", "url", "html", "site", "text"]
     got = sorted((r.page_id, r.text) for r in found.collect())
     assert got == [(i, f"news number {i}") for i in range(60)] + [(100, "slogan 1 news same words everywhere"), (101, ""), (101, "")]
-    importance = {r.path: r.importance for r in node_importance(style_nodes(pages)).where("host = 'made.example'").collect()}
-    assert importance["/div.story/p"] == pytest.approx(1)
+    nodes = style_nodes(pages)
+    merged = merged_nodes(with_branch(nodes, common_classes(nodes)))
+    importance = {r.branch: r.importance for r in node_importance(merged).where("host = 'made.example'").collect()}
+    assert importance["/div.story"] == pytest.approx(1)
     assert importance["/div.bottom"] == pytest.approx(0)
     assert extract_text(pages.limit(0)).count() == 0
 
@@ -61,3 +68,19 @@ def test_names_of_single_pages_do_not_split_the_site(spark):
     page = "<body class='page postid-{0}'><div id=post-{0} class='post-{0}'><div class=box>made-up slogan</div><div class=story>story {0}</div></div>"
     pages = spark.createDataFrame([(i, "https://blog.example/", page.format(i), None, None) for i in range(40)], SCHEMA)
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"story {i}" for i in range(40)}
+
+
+@pytest.mark.parametrize("n_pages", [2, 5, 6, 50])
+def test_headings_that_recur_in_articles_stay(spark, n_pages):
+    recipe = "<h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>salt<li>{0} eggs</ul><section><h2>Method</h2><div class=steps>Boil {0} minutes.</div></section>"
+    page = f"<div class=top>made-up slogan</div><{{1}}>{recipe}<div class=box><h3>Letters</h3><p>write to us</div></{{1}}>"
+    rows = [(i, f"https://{tag}.example/", page.format(i, tag), None, None) for tag in ("article", "div") for i in range(n_pages)]
+    texts = {(r.url, r.page_id): r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {(url, i): f"Dish {i} Ingredients salt {i} eggs Method Boil {i} minutes." for i, url, *_ in rows}
+
+
+def test_very_long_page(spark):
+    story = " ".join(f"word{i}" for i in range(300_000))
+    page = "<nav>menu</nav><article>" + "".join(f"<p>{part}</p>" for part in story.split(" word150000 ")) + "</article>"
+    (row,) = extract_text(spark.createDataFrame([(1, None, page, None, None)], SCHEMA)).collect()
+    assert row.text == story.replace(" word150000 ", " ")
