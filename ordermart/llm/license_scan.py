@@ -1,10 +1,11 @@
 """Licence notices in texts: fixed phrases, and text blocks that contain most words of a notice.
 
-A block is one line of a text, or a run of lines over which a notice is wrapped. It matches a notice if it
-has at least ``threshold`` of the notice's distinct words. The search is an exact set-similarity join: the notices' words are ordered from the
-rarest in the whole corpus to the most frequent, and a block that shares enough words with a notice
-must have one of its first few. Only blocks with such a word are joined; their length and the places
-of the shared word in both orders then rule out most of the rest before the words are counted.
+A block is a run of words hardly longer than the notice, wherever lines end in it. It matches if it has at
+least ``threshold`` of the notice's distinct words, and the licence's name as it stands. The search is an exact
+set-similarity join: the notices' words are ordered from the rarest in the whole corpus to the most frequent, and
+a text that shares enough words with a notice must have one of its first few. Only texts with such a word
+are joined; their number of known words and the places of the shared word in both orders then rule out most of the
+rest before blocks are looked at.
 """
 
 from __future__ import annotations
@@ -25,23 +26,30 @@ PHRASES: tuple[tuple[str, str], ...] = (
     ("all rights reserved", "reserved"),
 )
 
-# Notices as authors put them into their works, with the label each stands for.
-NOTICES: tuple[tuple[str, str], ...] = (
-    ("mit", "released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("apache-2.0", "licensed under the Apache License, Version 2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
-    ("cc-by-4.0", "licensed under CC BY 4.0"),
-    ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "licensed under CC BY-SA 4.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+# Notices as authors put them into their works: the label each stands for, the words in a row that tell it from similar
+# notices (none where no other is similar), and the notice.
+NOTICES: tuple[tuple[str, str, str], ...] = (
+    ("mit", "mit", "released under the MIT License"),
+    ("mit", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("apache-2.0", "apache license", "licensed under the Apache License, Version 2.0"),
+    ("gpl-3.0", "version 3", "licensed under the GNU General Public License, version 3"),
+    ("gpl-2.0", "version 2", "licensed under the GNU General Public License, version 2"),
+    ("cc-by-4.0", "cc by 4 0", "licensed under CC BY 4.0"),
+    ("cc-by-nc-4.0", "cc by nc 4 0", "licensed under CC BY-NC 4.0"),
+    ("cc-by-sa-4.0", "cc by sa 4 0", "licensed under CC BY-SA 4.0"),
+    ("bsd", "", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("mpl-2.0", "mozilla public license", "subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
 THRESHOLD = 0.85
 
 
+def longest_block(notice: str) -> int:
+    """Words that a block may have: those of the notice, and a quarter more or four."""
+    n = len(re.findall("[0-9a-z]+", notice.lower()))
+    return n + max(4, n // 4)
+
+
 def notice_words(notice: str) -> list[str]:
     """Distinct words of a notice in lower case."""
     return sorted(set(re.findall("[0-9a-z]+", notice.lower())))
@@ -71,104 +79,64 @@ def word_ranks(text: Column, order: list[str]) -> Column:
     return F.sort_array(F.array_distinct(F.transform(found, lambda w: F.array_position(F.array(*map(F.lit, order)), F.lower(w)).cast("int"))))
 
 
-def wrapped_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], order: list[str], threshold: float) -> DataFrame:
-    """Notices that stand in several lines and in none of them alone: ``doc_id``, first ``line_no``, ``label``, ``containment``.
+def matching_blocks(text: Column) -> Column:
+    """The blocks of a text that match the row's ``notice_words``: an array of (``start``, ``shared``).
 
-    The lines between the first and the last of a run have no more words than the notice, so that words
-    scattered over a long text are no notice. Lines without a word don't count.
+    A block starts at each word of the notice. Of blocks that follow each other, only those count that share more
+    words with the notice than the one before.
     """
-    known = []
-    for label, notice in notices:
-        ranks = sorted(order.index(w) + 1 for w in notice_words(notice))
-        known.append(F.struct(
-            F.lit(label).alias("label"), F.array(*map(F.lit, ranks)).alias("notice"),
-            F.lit(math.ceil(threshold * len(ranks) - 1e-9)).alias("least"), F.lit(len(re.findall("[0-9a-z]+", notice.lower()))).alias("total"),
-        ))
-    possible = let(word_ranks(F.col("text"), order), lambda found: F.filter(F.array(*known), lambda n: F.size(F.array_intersect(n["notice"], found)) >= n["least"]))
-    lines = F.filter(
-        F.transform(
-            F.split("text", "\n"),
-            lambda line, k: F.struct(k.alias("line_no"), F.size(words(line, ALNUM_WORD)).alias("n_words"), word_ranks(line, order).alias("block")),
-        ),
-        lambda line: line["n_words"] > 0,
-    )
 
-    def longer(run: Column, line: Column) -> Column:
-        inner, block = run["inner"] + run["last"], F.array_union(run["block"], line["block"])
-        shared = F.size(F.array_intersect("notice", block))
-        ends = (run["size"] == 0) & (inner <= F.col("total")) & (shared >= F.col("least"))
-        return F.struct(
-            (run["n"] + 1).alias("n"), inner.alias("inner"), F.when(run["n"] == 0, 0).otherwise(line["n_words"]).alias("last"), block.alias("block"),
-            F.when(ends, run["n"] + 1).otherwise(run["size"]).alias("size"), F.when(ends, shared).otherwise(run["shared"]).alias("shared"),
-        )
+    def block(w: Column, hits: Column, k: Column) -> Column:
+        start = hits[k]["at"]
+        inside = F.filter(F.slice(hits, k + 1, F.col("longest")), lambda h: h["at"] < start + F.col("longest"))
+        shared = F.size(F.array_distinct(F.transform(inside, lambda h: h["word"])))
+        named = F.concat(F.lit(" "), F.array_join(F.slice(w, start + 1, F.col("longest")), " "), F.lit(" ")).contains(F.col("name"))
+        return F.struct(start.cast("long").alias("start"), F.when((shared >= F.col("least")) & named, shared).otherwise(0).alias("shared"))
 
-    start = F.struct(
-        F.lit(0).alias("n"), F.lit(0).alias("inner"), F.lit(0).alias("last"), F.array().cast("array<int>").alias("block"),
-        F.lit(0).alias("size"), F.lit(0).alias("shared"),
-    )
+    def matching(w: Column) -> Column:
+        hits = F.filter(F.transform(w, lambda word, at: F.struct(at.alias("at"), word.alias("word"))), lambda h: F.array_contains("notice_words", h["word"]))
+        found = let(hits, lambda h: F.transform(h, lambda _, k: block(w, h, k)))
+        return let(found, lambda every: F.filter(every, lambda b, k: b["shared"] > F.when(k > 0, F.get(every, k - 1)["shared"]).otherwise(0)))
 
-    def run_from(line: Column, k: Column) -> Column:
-        run = F.aggregate(F.slice("lines", k + 1, F.col("total") + 2), start, longer)
-        return let(run, lambda r: F.struct(line["line_no"].alias("line_no"), r["size"].alias("size"), (r["shared"] / F.size("notice")).alias("containment")))
-
-    def shortest(runs: Column) -> Column:
-        """Runs of more than one line that still end later when their first line is left out."""
-        after = lambda k: F.get(runs, k + 1)["size"]
-        return F.filter(runs, lambda r, k: (r["size"] > 1) & (F.coalesce(after(k), F.lit(0)).isin(0) | (after(k) + 1 > r["size"])))
-
-    return (
-        texts.where(F.col("text").contains("\n")).select("doc_id", "text", F.inline(possible))
-        .select("doc_id", "label", "notice", "least", "total", lines.alias("lines"))
-        .select("doc_id", "label", F.inline(let(F.transform("lines", run_from), shortest)))
-        .select("doc_id", "line_no", "label", "containment")
-    )
+    return let(words(ascii_lower(text), ALNUM_WORD), matching)
 
 
 def notice_blocks(
-    docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, threshold: float = THRESHOLD
+    docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Every block that contains a notice: ``doc_id``, ``line_no`` from 0, ``label``, ``containment``."""
+    """Every block that contains a notice: ``doc_id``, ``start`` (its first word, from 0), ``label``, ``containment``."""
     texts = docs.select("doc_id", "text")
-    order = rarest_first(texts, sorted({w for _, n in notices for w in notice_words(n)}))
+    order = rarest_first(texts, sorted({w for *_, n in notices for w in notice_words(n)}))
     rank = {w: k + 1 for k, w in enumerate(order)}
     entries, first_words = [], set()
-    for label, notice in notices:
+    for label, name, notice in notices:
         ranks = sorted(rank[w] for w in notice_words(notice))
         least = math.ceil(threshold * len(ranks) - 1e-9)
         for place in range(len(ranks) - least + 1):
             first_words.add(order[ranks[place] - 1])
             entries.append(
                 F.struct(
-                    F.lit(label).alias("label"), F.lit(ranks[place]).alias("word"), F.lit(place).alias("place"),
-                    F.array(*map(F.lit, ranks)).alias("notice"), F.lit(least).alias("least"),
+                    F.lit(label).alias("label"), F.lit(f" {name} " if name else "").alias("name"), F.lit(ranks[place]).alias("word"),
+                    F.lit(place).alias("place"), F.array(*map(F.lit, ranks)).alias("notice"), F.lit(least).alias("least"),
+                    F.array(*[F.lit(order[r - 1]) for r in ranks]).alias("notice_words"), F.lit(longest_block(notice)).alias("longest"),
                 )
             )
     index = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
-    has_first = any_word(sorted(first_words))
-    blocks = (
-        texts.where(F.col("text").rlike(has_first))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(has_first))
-        .select(
-            "doc_id", "line_no",
-            word_ranks(F.col("line"), order).alias("block"),
-        )
-    )
-    shared = F.size(F.array_intersect("notice", "block"))
+    known = texts.where(F.col("text").rlike(any_word(sorted(first_words)))).withColumn("known", word_ranks(F.col("text"), order))
+    shared = F.array_intersect("notice", "known")
     return (
-        blocks.select("*", F.posexplode("block").alias("block_place", "word"))
+        known.select("*", F.posexplode("known").alias("known_place", "word"))
         .join(F.broadcast(index), "word")  # a few rows per notice
-        .where(F.size("block") >= F.col("least"))
+        .where(F.size("known") >= F.col("least"))
         .where(
-            F.least("place", "block_place")
-            + F.least(F.size("notice") - F.col("place"), F.size("block") - F.col("block_place"))
+            F.least("place", "known_place")
+            + F.least(F.size("notice") - F.col("place"), F.size("known") - F.col("known_place"))
             >= F.col("least")
         )
-        .where(shared >= F.col("least"))
-        .select("doc_id", "line_no", "label", (shared / F.size("notice")).alias("containment"))
-        .unionByName(wrapped_notices(texts.where(F.col("text").rlike(has_first)), notices, order, threshold))
-        .groupBy("doc_id", "line_no", "label")
-        .agg(F.max("containment").alias("containment"))
+        .where((F.size(shared) >= F.col("least")) & (F.array_min(shared) == F.col("word")))  # once per text and notice
+        .select("doc_id", "label", F.size("notice").alias("n"), F.inline(matching_blocks(F.col("text"))))
+        .groupBy("doc_id", "start", "label")
+        .agg(F.max(F.col("shared") / F.col("n")).alias("containment"))
     )
 
 
