@@ -21,8 +21,11 @@ from ..sources.tables import read_table
 DIMENSIONS = 1024
 GRAM = 3
 UNKNOWN = "und"
-# Texts are bundled in blocks of so many letters, or one text if it is longer.
+# Texts are bundled in blocks of about so many characters and so many texts at most; longer texts are cut into parts.
 BLOCK_LETTERS = 200_000
+BLOCK_TEXTS = 1_000
+# Runs of letters are expanded into vectors so many at a time.
+EXPANDED = 8_192
 
 
 @lru_cache(maxsize=1)
@@ -37,16 +40,22 @@ def letter_vector(letter: int) -> np.ndarray:
     return np.random.default_rng([letter, DIMENSIONS]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
 
-def letter_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of three letters with their counts; words are set apart by one gap."""
-    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = np.where(letter_table()[codes], codes, 0)
-    padded = np.concatenate([[0], letters, [0]]).astype(np.uint64)
-    padded = padded[(padded != 0) | np.append(True, padded[:-1] != 0)]  # one gap for each run of other characters
-    if len(padded) < GRAM:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    keys = padded[:-2] << np.uint64(42) | padded[1:-1] << np.uint64(21) | padded[2:]
-    return np.unique(keys[padded[1:-1] != 0], return_counts=True)
+def letter_grams(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct runs of three letters with their counts, for each part of a text; words are set apart by one gap.
+
+    A part begins with the last two places of the one before, so no run is lost or counted twice.
+    """
+    text = text or ""
+    before = np.zeros(1, np.uint64)
+    for at in range(0, max(len(text), 1), BLOCK_LETTERS):
+        codes = np.frombuffer(text[at : at + BLOCK_LETTERS].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        letters = np.where(letter_table()[codes], codes, 0)
+        end = [0] if at + BLOCK_LETTERS >= len(text) else []
+        padded = np.concatenate([before, letters, end]).astype(np.uint64)
+        padded = padded[(padded != 0) | np.append(True, padded[:-1] != 0)]  # one gap for each run of other characters
+        keys = padded[:-2] << np.uint64(42) | padded[1:-1] << np.uint64(21) | padded[2:]
+        yield np.unique(keys[padded[1:-1] != 0], return_counts=True)
+        before = padded[-2:]
 
 
 def gram_vectors(keys: np.ndarray) -> np.ndarray:
@@ -60,26 +69,33 @@ def gram_vectors(keys: np.ndarray) -> np.ndarray:
 
 
 def bundles(grams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The bundle of each text, given its runs of letters."""
+    """The bundle of each text, or part of one, given its runs of letters."""
     every, which = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True)
-    if not len(every):
-        return np.zeros((len(grams), DIMENSIONS), np.float32)
-    counts = np.zeros((len(grams), len(every)), np.float32)
-    counts[np.repeat(np.arange(len(grams)), [len(k) for k, _ in grams]), which] = np.concatenate([n for _, n in grams])
-    return counts @ gram_vectors(every).astype(np.float32)
-
-
-def text_blocks(texts: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """The runs of letters of the texts, a few texts at a time."""
-    block, size = [], 0
-    for text in texts:
-        block.append(letter_grams(text.as_py()))
-        size += len(text.as_py() or "")
-        if size > BLOCK_LETTERS:
-            yield block
-            block, size = [], 0
+    rows = np.repeat(np.arange(len(grams)), [len(k) for k, _ in grams])
+    numbers = np.concatenate([n for _, n in grams])
+    total = np.zeros((len(grams), DIMENSIONS), np.float32)
+    for at in range(0, len(every), EXPANDED):
+        some = every[at : at + EXPANDED]
+        here = (which >= at) & (which < at + EXPANDED)
+        counts = np.zeros((len(grams), len(some)), np.float32)
+        counts[rows[here], which[here] - at] = numbers[here]
+        total += counts @ gram_vectors(some).astype(np.float32)
+    return total
+
+
+def text_blocks(texts: pa.Array) -> Iterator[tuple[list[int], list[tuple[np.ndarray, np.ndarray]]]]:
+    """The runs of letters of the texts, a few texts at a time, with the place of the text that each belongs to."""
+    places, block, size = [], [], 0
+    for place, text in enumerate(texts):
+        for grams in letter_grams(text.as_py()):
+            places.append(place)
+            block.append(grams)
+            size += int(grams[1].sum())
+            if size > BLOCK_LETTERS or len(block) >= BLOCK_TEXTS:
+                yield places, block
+                places, block, size = [], [], 0
     if block:
-        yield block
+        yield places, block
 
 
 def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
@@ -92,10 +108,8 @@ def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = batch.column("lang").to_pylist()
-            at = 0
-            for block in text_blocks(batch.column("text")):
-                own = np.array(langs[at : at + len(block)])
-                at += len(block)
+            for places, block in text_blocks(batch.column("text")):
+                own = np.array([langs[p] for p in places])
                 for lang in np.unique(own):
                     grams = [g for g, yes in zip(block, own == lang, strict=True) if yes]
                     keys, which = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True)
@@ -124,15 +138,14 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = [], []
-            for block in text_blocks(batch.column("text")):
-                own = bundles(block)
-                norms = np.linalg.norm(own, axis=1)
-                cosines = own @ matrix.T / np.maximum(norms, 1e-9)[:, None]
-                for norm, row in zip(norms, cosines, strict=True):
-                    known = norm > 0 and len(names) > 0
-                    langs.append(names[int(row.argmax())] if known else UNKNOWN)
-                    scores.append(float(np.clip(row.max(), 0, 1)) if known else 0.0)
+            own = np.zeros((batch.num_rows, DIMENSIONS), np.float32)
+            for places, block in text_blocks(batch.column("text")):
+                np.add.at(own, places, bundles(block))
+            norms = np.linalg.norm(own, axis=1)
+            cosines = own @ matrix.T / np.maximum(norms, 1e-9)[:, None]
+            known = (norms > 0) & (len(names) > 0)
+            langs = [names[int(row.argmax())] if yes else UNKNOWN for yes, row in zip(known, cosines, strict=True)]
+            scores = [float(np.clip(row.max(), 0, 1)) if yes else 0.0 for yes, row in zip(known, cosines, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"]
             )

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from ordermart.llm import language_id
 from ordermart.llm.language_id import bundles, gram_vectors, held_out, identify_languages, learn_languages, letter_grams
 
 
@@ -19,12 +20,22 @@ def test_accuracy_on_held_out_documents(spark, data_root):
 
 def test_bundle_is_the_sum_of_bound_runs():
     texts = ["Abc abc, d!", "", "x", "İß漢 " * 50]
-    blocks = [letter_grams(t) for t in texts]
+    blocks = [next(letter_grams(t)) for t in texts]
     assert blocks[0][1].sum() == 7  # a b c a b c d: one run around each letter
     for row, (keys, counts) in zip(bundles(blocks), blocks, strict=True):
         assert np.array_equal(row, counts @ gram_vectors(keys).astype(int)) if len(keys) else not row.any()
 
 
+def test_parts_of_a_text_add_up_to_the_whole(monkeypatch):
+    text = "Ab, cde!  f\n\n" * 3 + "漢字かな交じり文" + " ... " * 4 + "z"
+    whole = bundles(list(letter_grams(text)))
+    for size in (1, 2, 3, 7, 20):
+        monkeypatch.setattr(language_id, "BLOCK_LETTERS", size)
+        monkeypatch.setattr(language_id, "EXPANDED", size)
+        parts = list(letter_grams(text))
+        assert len(parts) > 1 and np.array_equal(bundles(parts).sum(0), whole[0])
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, score string"
     docs = spark.createDataFrame(
