@@ -16,13 +16,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_hexdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from ..sources.tables import read_table, work_root
 from .columns import free_name, in_bitmap
@@ -48,7 +47,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(size, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):

@@ -76,3 +76,8 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in near_duplicates(docs).collect())
     assert found == [(-1, -1, True), (4, 4, True), (4, 4, True), (9, 4, False)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_words_with_equal_checksums_differ(spark):
+    docs = spark.createDataFrame([(1, "plumless", None, None), (2, "buckeroo", None, None)], SCHEMA)  # equal under CRC-32
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {1, 2}
