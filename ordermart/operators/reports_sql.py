@@ -185,3 +185,14 @@ FROM holds a JOIN holds b ON a.order_id = b.order_id AND a.product_id < b.produc
 JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id
 GROUP BY a.product_id, b.product_id
 """
+
+# Gaps of more than 90 days between a customer's sale dates, or from the last one to the latest of all sales.
+LAPSED_CUSTOMERS_SQL = """
+WITH dates AS (SELECT DISTINCT customer_id, date_key FROM wh_fact_sales WHERE customer_id IS NOT NULL),
+gaps AS (SELECT customer_id, date_key AS last_order_date,
+                (SELECT min(n.date_key) FROM dates n WHERE n.customer_id = d.customer_id AND n.date_key > d.date_key) AS returned_on
+         FROM dates d)
+SELECT customer_id, last_order_date, returned_on,
+       CAST(coalesce(returned_on, (SELECT max(date_key) FROM wh_fact_sales)) - last_order_date AS INTEGER) AS days_away
+FROM gaps WHERE coalesce(returned_on, (SELECT max(date_key) FROM wh_fact_sales)) - last_order_date > 90
+"""

@@ -16,6 +16,7 @@ from ..operators import clean as C
 from ..operators import features as FE
 from ..operators import forecast as FC
 from ..operators import insights as I
+from ..operators import recommend as REC
 from ..operators import risk as RISK
 from ..operators import segments as SEG
 from ..operators import quality as Q
@@ -531,6 +532,12 @@ def stream_sales_by_day(spark: SparkSession, d: str) -> DataFrame:
     return ST.fact_sales_by_day_result(spark, f"{work}/state")
 
 
+def stream_lapsed_customers(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-lapsed-customers")
+    ST.stream_sale_dates(_table_stream(spark, d, "wh_fact_sales"), f"{work}/dates", f"{work}/checkpoint")
+    return ST.lapsed_customers_result(spark, f"{work}/dates")
+
+
 # --- customer and sales models ----------------------------------------------------------------
 
 
@@ -538,6 +545,10 @@ def customer_segments(spark: SparkSession, d: str) -> DataFrame:
     return SEG.customer_segments(_fact(spark, d), _customers(spark, d))
 
 
+def product_recommendations(spark: SparkSession, d: str) -> DataFrame:
+    return REC.product_recommendations(_fact(spark, d), _products(spark, d))
+
+
 def return_risk_model(spark: SparkSession, d: str) -> DataFrame:
     return RISK.return_risk_model(_fact(spark, d), _products(spark, d), _customers(spark, d))
 

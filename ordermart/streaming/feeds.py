@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,3 +193,35 @@ def fact_sales_by_day_result(spark: SparkSession, output_path: str) -> DataFrame
         .orderBy("date_key")
         .select(F.date_format("date_key", "yyyy-MM-dd").alias("date"), "total_revenue", "total_orders", "total_quantity")
     )
+
+
+def stream_sale_dates(stream: DataFrame, output_path: str, checkpoint_path: str) -> None:
+    """Append each customer's sale dates to ``output_path``, every date once however many rows and batches have it.
+
+    The dates seen are kept in the state store, and the file sink commits each batch exactly once.
+    """
+    use_disk_backed_state(stream.sparkSession)
+    query = (
+        stream.select("customer_id", "date_key").where("date_key IS NOT NULL").dropDuplicates(["customer_id", "date_key"])
+        .writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True).start(output_path)
+    )
+    query.awaitTermination()
+
+
+def lapsed_customers_result(spark: SparkSession, output_path: str, days: int = 90) -> DataFrame:
+    """Times when a customer didn't order for more than ``days`` days: one row per lapse.
+
+    ``last_order_date`` is the sale date before it, ``returned_on`` the next one, or null for a customer who hasn't
+    returned by the latest date of all sales; ``days_away`` runs to that date then. As the lapses are read from
+    all dates so far, a row that arrives late corrects them. Rows without a customer only count for the latest date.
+    """
+    dates = spark.read.schema("customer_id string, date_key date").parquet(output_path)
+    latest = dates.agg(F.max("date_key").alias("latest"))
+    following = F.lead("date_key").over(Window.partitionBy("customer_id").orderBy("date_key"))  # at most one row per day
+    return (
+        dates.where("customer_id IS NOT NULL").withColumn("returned_on", following).join(F.broadcast(latest))  # one row
+        .withColumn("days_away", F.date_diff(F.coalesce("returned_on", "latest"), "date_key"))
+        .where(F.col("days_away") > days)
+        .select("customer_id", F.col("date_key").alias("last_order_date"), "returned_on", "days_away")
+    )

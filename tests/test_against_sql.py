@@ -38,6 +38,7 @@ CASES = [
     ("check_primary_keys", RS.CHECK_PRIMARY_KEYS_SQL),
     ("sales_by_category", RS.SALES_BY_CATEGORY_SQL),
     ("sales_price_changes", RS.SALES_PRICE_CHANGES_SQL),
+    ("stream_lapsed_customers", RS.LAPSED_CUSTOMERS_SQL),
     ("customer_lifetime", RS.CUSTOMER_LIFETIME_SQL),
     ("customer_cohorts", RS.CUSTOMER_COHORTS_SQL),
     ("products_bought_together", RS.PRODUCTS_BOUGHT_TOGETHER_SQL),

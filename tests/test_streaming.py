@@ -80,3 +80,24 @@ def test_daily_quantity_counts_late_lines(spark, odd, tmp_dir):
         ).collect()
     }
     assert got == want
+
+
+def test_lapses_are_corrected_by_late_rows_across_restarts(spark, tmp_dir):
+    inbox, out, ckpt = (os.path.join(tmp_dir, n) for n in ("inbox", "out", "ckpt"))
+    rounds = [
+        [("a", "2024-01-01"), ("a", "2024-01-01"), ("a", "2024-08-01"), ("b", "2024-05-03"), (None, "2024-08-02")],
+        [("a", "2024-03-31"), ("b", "2024-07-31")],  # late: a's gap is 90 and 123 days now
+        [("c", "2025-01-01"), ("a", None)],
+    ]
+    want = [
+        {("a", "2024-01-01", "2024-08-01", 213), ("b", "2024-05-03", None, 91)},
+        {("a", "2024-03-31", "2024-08-01", 123)},
+        {("a", "2024-03-31", "2024-08-01", 123), ("a", "2024-08-01", None, 153), ("b", "2024-07-31", None, 154)},
+    ]
+    for rows, lapses in zip(rounds, want, strict=True):
+        sales = spark.createDataFrame(rows, "customer_id string, date_key string").withColumn("date_key", F.to_date("date_key"))
+        sales.coalesce(1).write.mode("append").parquet(inbox)
+        ST.stream_sale_dates(ST.read_feed_stream(spark, inbox, sales.schema), out, ckpt)
+        got = ST.lapsed_customers_result(spark, out).collect()
+        assert {(r.customer_id, str(r.last_order_date), r.returned_on and str(r.returned_on), r.days_away) for r in got} == lapses
+        assert len(got) == len(lapses)
