@@ -125,7 +125,8 @@ def notice_blocks(
     known = texts.where(F.col("text").rlike(any_word(sorted(first_words)))).withColumn("known", word_ranks(F.col("text"), order))
     shared = F.array_intersect("notice", "known")
     return (
-        known.select("*", F.posexplode("known").alias("known_place", "word"))
+        # Outer, as Spark would otherwise look for the words once more to leave out empty arrays.
+        known.select("*", F.posexplode_outer("known").alias("known_place", "word"))
         .join(F.broadcast(index), "word")  # a few rows per notice
         .where(F.size("known") >= F.col("least"))
         .where(
