@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--out", required=True)
 
     load = sub.add_parser("load-exports", help="clean a folder of CSV exports and build the star schema; writes what each file gave")
+    load.add_argument("--one-line-records", action="store_true", help="no field holds a line break, so large files can be split among tasks")
     load.add_argument("--source", required=True, help="folder of CSV files")
     load.add_argument("--out", required=True, help="folder for clean CSV, warehouse, staging, run log and the file report")
 
@@ -99,7 +100,7 @@ def main(argv: list[str] | None = None) -> int:
         )
         return 0
     if args.command == "load-exports":
-        exports.load_exports(spark, exports.read_export_folder(spark, args.source), args.out, args.url).write.mode("overwrite").json(f"{args.out.rstrip('/')}/files")
+        exports.load_export_folder(spark, args.source, args.out, args.url, line_breaks=not args.one_line_records).write.mode("overwrite").json(f"{args.out.rstrip('/')}/files")
         return 0
     if args.command == "dashboard":
         exports.stored_reports(spark, args.warehouse).write.mode("overwrite").json(args.out)
