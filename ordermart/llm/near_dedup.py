@@ -6,7 +6,8 @@ a whole band are candidates. They are compared in two passes, so that large grou
 never paired with each other: first every document with its most similar earlier one, and then
 only those that the links found so far leave in different groups. Sketches rule out most unlike pairs:
 one bit per minimum, and the parity of the shingles in each of 512 classes, which can't differ
-in more classes than the sets differ in shingles. What remains is confirmed on the full sets.
+in more classes than the sets differ in shingles. Long sets fill so few classes up, so what is left is told apart
+by parities whose number grows with the set. What remains is confirmed on the full sets.
 
 Groups are connected components, found by large-star and small-star steps in turn.
 """
@@ -36,6 +37,9 @@ MARGIN = 5
 # Close copies agree in most bands, so the first pass looks at some of them only.
 FIRST_BANDS = 6
 PARITY_BITS = 512
+# The parities that grow with the set have so many classes per shingle or up to twice as many. With 4, sets of 1,500
+# shingles and a similarity of 0.78 are told from those of 0.8.
+CLASSES_PER_SHINGLE = 4
 CHUNK = 512
 
 
@@ -78,29 +82,72 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parities(shingles: np.ndarray, classes: int) -> np.ndarray:
+    """Per class of hashes, whether the set has an odd number of them, packed into bytes."""
+    return np.packbits((np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes) & 1).astype(np.uint8))
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles in which the sets behind two long parities differ at least.
+
+    Both numbers of classes are powers of two, so the classes of the larger one fall into those of the smaller.
+    """
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: ``n_shingles``, ``digest`` of the set, ``bands`` (a key each) and ``sketch`` (a bit per minimum, then the parities)."""
-    fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.string()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
+    """Per document: ``n_shingles``, ``digest`` of the set, ``bands`` (a key each), ``sketch`` (a bit per minimum, then parities) and ``parities`` that grow with the set."""
+    fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.string()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("parities", pa.binary())]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 shingles = shingle_set(text.as_py(), size)
-                row = {"doc_id": doc_id, "n_shingles": len(shingles), "digest": None, "bands": [], "sketch": []}
+                row = {"doc_id": doc_id, "n_shingles": len(shingles), "digest": None, "bands": [], "sketch": [], "parities": None}
                 if len(shingles):
                     least = minima(shingles)
                     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
                     for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
                         keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
                         keys ^= keys >> np.uint64(29)
-                    parity = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                    bits = np.packbits(np.concatenate([(least * np.uint32(0x9E3779B1)) >> np.uint32(31), parity]).astype(np.uint8))
-                    row |= {"digest": xxh3_128_hexdigest(shingles.tobytes()), "bands": keys.view(np.int64), "sketch": bits.view(np.int64)}
+                    minimum_bits = np.packbits(((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint8))
+                    sketch = np.concatenate([minimum_bits, parities(shingles, PARITY_BITS)]).view(np.int64)
+                    classes = max(64, 1 << (CLASSES_PER_SHINGLE * len(shingles) - 1).bit_length())
+                    row |= {"digest": xxh3_128_hexdigest(shingles.tobytes()), "bands": keys.view(np.int64), "sketch": sketch, "parities": parities(shingles, classes).tobytes()}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest string, bands array<long>, sketch array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest string, bands array<long>, sketch array<long>, parities binary")
+
+
+def of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` in a pair (``a``, ``b``), and for a few others that share a bit with one."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    rows = in_bitmap(rows.where("doc_id IS NOT NULL"), F.xxhash64("doc_id"), ids.select(F.xxhash64("id").alias("key")))
+    return rows.dropDuplicates(["doc_id"]).checkpoint()
+
+
+def possible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that may be similar enough by their long parities; no link is lost."""
+    rows = of_pairs(signed.select("doc_id", F.struct("n_shingles", "parities").alias("set")), pairs)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                x, y = x.as_py(), y.as_py()
+                apart = least_difference(x["parities"], y["parities"])
+                keep.append(apart * (100 + percent) <= (x["n_shingles"] + y["n_shingles"]) * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (
+        pairs.join(rows.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
+        .join(rows.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
+        .select("a", "b", "set_a", "set_b")
+        .mapInArrow(compare, "a long, b long")
+    )
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -108,9 +155,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
     Only texts of documents in a pair are shuffled, give or take a few that share a bit with one.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    texts = in_bitmap(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), F.xxhash64("doc_id"), ids.select(F.xxhash64("id").alias("key")))
-    texts = texts.dropDuplicates(["doc_id"]).checkpoint()
+    texts = of_pairs(docs.select("doc_id", "text"), pairs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +241,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .groupBy(F.col("y.doc_id").alias("b")).agg(F.min_by("x.doc_id", F.struct(differ(0, MINIMA // 64), F.col("x.doc_id"))).alias("a"))
         .select("a", "b").checkpoint()
     )
-    links = confirmed(closest, docs, shingle_words, percent).checkpoint()
+    links = confirmed(possible(closest, signed, percent).checkpoint(), docs, shingle_words, percent).checkpoint()
 
     grouped = (
         members.join(connected_components(links), F.col("doc_id") == F.col("id"), "left")
@@ -208,7 +253,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(closest, ["a", "b"], "left_anti").checkpoint()
     )
-    links = links.unionByName(confirmed(others, docs, shingle_words, percent))
+    links = links.unionByName(confirmed(possible(others, signed, percent).checkpoint(), docs, shingle_words, percent))
 
     components = connected_components(links)
     heads = classes.select("digest", F.col("doc_id").alias("head")).join(components, F.col("head") == F.col("id"), "left")

@@ -3,7 +3,17 @@
 import random
 import re
 
-from ordermart.llm.near_dedup import connected_components, near_duplicates, without_near_duplicates
+from ordermart.llm.near_dedup import (
+    confirmed,
+    connected_components,
+    least_difference,
+    near_duplicates,
+    parities,
+    possible,
+    shingle_set,
+    signatures,
+    without_near_duplicates,
+)
 
 SCHEMA = "doc_id long, text string, gone_id string, digest string"
 
@@ -81,3 +91,23 @@ def test_odd_rows(spark):
 def test_words_with_equal_checksums_differ(spark):
     docs = spark.createDataFrame([(1, "plumless", None, None), (2, "buckeroo", None, None)], SCHEMA)  # equal under CRC-32
     assert {r.component_id for r in near_duplicates(docs).collect()} == {1, 2}
+
+
+def test_parities_tell_long_texts_of_one_template_apart(spark):
+    """Documents just below the threshold go before their texts are compared, and no link does."""
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(1500)]
+    texts = {}
+    for i in range(60):  # every 20th has few changes, the others make pairs a little less similar than 0.8
+        words = list(base)
+        for at in rng.sample(range(0, 1500, 5), 10 if i % 20 == 0 else 19):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    pairs = spark.createDataFrame([(a, b) for b in texts for a in range(b)], "a long, b long")
+    left = possible(pairs, signatures(docs, 5), 80)
+    links = {tuple(r) for r in confirmed(pairs, docs, 5, 80).collect()}
+    found = {tuple(r) for r in left.collect()}
+    assert links and links <= found
+    assert len(found - links) < 0.2 * (60 * 59 / 2 - len(links))
+    assert least_difference(parities(shingle_set(texts[0], 5), 64).tobytes(), parities(shingle_set(texts[0], 5), 8192).tobytes()) == 0
