@@ -4,6 +4,7 @@ Examples::
 
     python -m ordermart full-etl --tables /data/orders --out /data/run1
     python -m ordermart load-exports --source /inbox --out /data/run1
+    python -m ordermart load-new --tables /data/orders --warehouse /data/live --out /data/daily
     python -m ordermart dashboard --warehouse /data/run1/warehouse --out /data/dashboard
     python -m ordermart star --clean /data/run1/staging --out /data/run1
     python -m ordermart runs success_rate --log /data/run1/run_log --out /data/rates
@@ -16,10 +17,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import exports, jobs, pipelines
+from .plans import exports, jobs, pipelines, warehouse_load
 from .session import build_session
 from .sources.run_log import read_run_log_files, run_outages, run_success_rate
-from .sources.tables import read_order_lines
+from .sources.tables import read_order_lines, read_table
 from .streaming import feeds
 
 REPORTS = [
@@ -56,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
 
     load.add_argument("--url", default=None, help="JDBC URL of a relational database to store the star tables in instead")
 
+    new = sub.add_parser("load-new", help="merge export files not loaded before into a live warehouse and its daily sales report")
+    new.add_argument("--tables", required=True, help="folder holding order_lines_raw.parquet, and the wh_ tables that the warehouse starts from")
+    new.add_argument("--warehouse", required=True, help="folder of the live warehouse")
+    new.add_argument("--out", required=True, help="folder for the current daily report, as JSON")
+
     dashboard = sub.add_parser("dashboard", help="answer the four dashboard reports from a stored warehouse")
     dashboard.add_argument("--warehouse", required=True, help="warehouse folder of an earlier run, or the JDBC URL of its database")
     dashboard.add_argument("--out", required=True, help="folder for the result, as JSON")
@@ -102,6 +108,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "load-exports":
         exports.load_export_folder(spark, args.source, args.out, args.url, line_breaks=not args.one_line_records).write.mode("overwrite").json(f"{args.out.rstrip('/')}/files")
         return 0
+    if args.command == "load-new":
+        live = args.warehouse.rstrip("/")
+        start = [read_table(spark, args.tables, f"wh_{n}") for n in ("fact_sales", "dim_products", "dim_customers")]
+        warehouse_load.start_warehouse(spark, *start, live)
+        warehouse_load.load_new_files(spark, read_order_lines(spark, args.tables), live, f"{live}/run_log")
+        warehouse_load.daily_report(spark, live).write.mode("overwrite").json(args.out)
+        return 0
     if args.command == "dashboard":
         exports.stored_reports(spark, args.warehouse).write.mode("overwrite").json(args.out)
         return 0

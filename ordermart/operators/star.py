@@ -120,6 +120,12 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
+def _changed(stored: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
+    keys = batch.select("order_id", "product_id").distinct()
+    restated = stored.select("order_id", "product_id", *cols).join(keys, ["order_id", "product_id"], "left_semi")
+    return restated.select(*cols).unionByName(batch.select(*cols)).distinct()
+
+
 def months_to_rewrite(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The (order_year, order_month) partitions a fact merge changes: those of the batch rows and
     those holding stored rows whose (order_id, product_id) the batch restates.
@@ -127,17 +133,20 @@ def months_to_rewrite(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Only the key and month columns of the stored fact are read, and both sides are reduced to
     distinct values before they meet.
     """
-    keys = batch.select("order_id", "product_id").distinct()
-    restated = stored.select("order_id", "product_id", *MONTH).join(keys, ["order_id", "product_id"], "left_semi")
-    return restated.select(*MONTH).unionByName(batch.select(*MONTH)).distinct()
+    return _changed(stored, batch, MONTH)
+
+
+def changed_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The days (``date_key``) on which a fact merge removes or adds rows, with the months these rows are stored under."""
+    return _changed(stored, batch, ["date_key", *MONTH])
 
 
-def merge_fact_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The new content of the months a merge changes (see :func:`months_to_rewrite`): their
+def merge_fact_months(stored: DataFrame, batch: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """The new content of the months a merge changes (``months``, by default :func:`months_to_rewrite`): their
     stored rows whose key the batch does not restate, plus the batch rows. Every other month is
     unchanged, so writing these months over the stored ones gives the same table as
     :func:`merge_fact_sales` without rewriting it whole."""
     typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
-    months = months_to_rewrite(stored, typed)
+    months = months_to_rewrite(stored, typed) if months is None else months
     affected = stored.join(months, _null_safe(stored, months, MONTH), "left_semi")
     return _replace_keys(affected, typed, ["order_id", "product_id"])

@@ -64,6 +64,11 @@ def clean_new_files(
     return read_clean_batches(spark, output_path)
 
 
+def read_clean_batch(spark: SparkSession, output_path: str, batch: int) -> DataFrame:
+    """The clean lines of one recorded batch."""
+    return spark.read.parquet(f"{output_path}/batch={batch}")
+
+
 def read_clean_batches(spark: SparkSession, output_path: str) -> DataFrame:
     """All clean lines appended so far, from the batches recorded in the file list."""
     done = processed_files(spark, output_path)

@@ -396,7 +396,8 @@ def fact_sales_upsert(spark: SparkSession, d: str) -> DataFrame:
     W.replace_months(spark, stored, table)  # the warehouse starts as a copy of the stored fact
     current = W.read_months(spark, table, stored.schema)
     batch = _staged(spark, S.fact_sales(_clean_dated(spark, d)), "fact-batch")
-    W.replace_months(spark, S.merge_fact_months(current, batch), table, S.months_to_rewrite(current, batch))
+    months = S.months_to_rewrite(current, batch).checkpoint()
+    W.replace_months(spark, S.merge_fact_months(current, batch, months), table, months)
     return W.read_months(spark, table, stored.schema)
 
 

@@ -285,7 +285,7 @@ def replace_months(spark: SparkSession, df: DataFrame, table_path: str, months:
     spark.createDataFrame(rows, _MONTH_LOG).coalesce(1).write.mode("append").parquet(f"{table_path}/{_MONTHS}")
 
 
-def read_months(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+def read_months(spark: SparkSession, table_path: str, schema: T.StructType | str) -> DataFrame:
     """The current rows of a table stored by :func:`replace_months`."""
     log = spark.read.schema(_MONTH_LOG).parquet(f"{table_path}/{_MONTHS}")
     latest = log.groupBy("month").agg(F.max_by("folder", "version").alias("folder")).where("folder IS NOT NULL").collect()
