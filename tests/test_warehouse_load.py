@@ -77,9 +77,10 @@ def test_load_stopped_at_one_step_after_another(spark, tmp_dir, monkeypatch):
     assert [r.status for r in spark.read.json(log).collect()] == ["failure"] * 3
 
 
-def test_report_equals_one_made_anew(spark, odd, tmp_dir):
-    raw = read_order_lines(spark, odd)
-    L.start_warehouse(spark, *[read_table(spark, odd, f"wh_{n}") for n in DDL], tmp_dir)
+def test_report_equals_one_made_anew(spark, data_root, tmp_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    raw = read_order_lines(spark, tables)
+    L.start_warehouse(spark, *[read_table(spark, tables, f"wh_{n}") for n in DDL], tmp_dir)
     for part in (raw.where(F.crc32("source_file") % 3 == 0), raw):
         L.load_new_files(spark, part, tmp_dir)
         anew = sales_by_day(L.stored_fact(spark, tmp_dir))
