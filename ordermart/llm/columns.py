@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import let as let
+
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # A run of ASCII letters, digits and anything beyond ASCII, before lower-casing.
@@ -15,14 +15,6 @@ ALNUM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often the body uses it.
-
-    A column used inside a lambda is otherwise computed again for each array element.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def words(text: Column, pattern: str = WORD) -> Column:
     """The words of a text in order; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermart.operators.clean import handle_missing_values, normalize_columns, type_raw_columns
 from ordermart.plans import jobs
 
 
@@ -30,3 +31,13 @@ def test_reports_read_only_needed_columns(spark, odd):
     assert schemas and all("customer_id" not in s and "payment_method" not in s for s in schemas)
     plan = _plan(jobs.top_products(spark, odd))
     assert "PushedFilters: [IsNotNull(product_id)]" in plan
+
+
+def test_cleaning_filters_do_not_parse_values_again(spark):
+    # Two lines made up for the test; the second has no readable order date.
+    lines = [("O1", "P1", "2", "1.5", " 31/01/2024 "), ("O2", "P1", "1", "2.5", "soon")]
+    raw = spark.createDataFrame(lines, "order_id string, product_id string, quantity string, unit_price string, order_date string")
+    clean = normalize_columns(handle_missing_values(type_raw_columns(raw)))
+    filters = [line for line in clean._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter " in line]
+    assert filters and not any("RLIKE" in f or "gettimestamp" in f for f in filters)
+    assert [(r.order_id, r.quantity, r.unit_price, str(r.order_date)) for r in clean.collect()] == [("O1", 2.0, 1.5, "2024-01-31 00:00:00")]
