@@ -41,7 +41,8 @@ def clean_new_files(
     start = time.monotonic()
     done = processed_files(spark, output_path)
     new = raw if done is None else raw.join(done.select("source_file").distinct(), "source_file", "left_anti")
-    rows_in = new.count()
+    files = new.groupBy("source_file").count().persist()  # a row per new file, counted now and recorded after the cleaning
+    rows_in = files.agg(F.sum("count")).first()[0] or 0
     if rows_in or done is None:
         last = None if done is None else done.agg(F.max("batch")).first()[0]
         batch = 1 if last is None else last + 1
@@ -53,14 +54,15 @@ def clean_new_files(
             failures = gate_failures(gate.get, names)
             if failures:
                 raise QualityGateError(f"quality rules broken: {failures}")
-            files = new.select("source_file").distinct().withColumn("batch", F.lit(batch))
-            files.write.mode("append").parquet(f"{output_path}/{_FILES}")
+            files.select("source_file", F.lit(batch).alias("batch")).write.mode("append").parquet(f"{output_path}/{_FILES}")
         except Exception as exc:
+            files.unpersist()
             if run_log_path:
                 append_run_record(spark, run_log_path, CLEAN_PIPELINE, time.monotonic() - start, 0, "failure", rows_in=rows_in, error=str(exc))
             raise
         if run_log_path:
             append_run_record(spark, run_log_path, CLEAN_PIPELINE, time.monotonic() - start, int(gate.get["_rows"]), "success", rows_in=rows_in)
+    files.unpersist()
     return read_clean_batches(spark, output_path)
 
 

@@ -67,13 +67,14 @@ def _merge(spark: SparkSession, warehouse: str, load: int) -> int:
     """Merge one cleaned batch into the fact, the dimensions and the report; returns its number of fact rows."""
     lines = cast_dates(read_clean_batch(spark, f"{warehouse}/clean", load))
     batch = cast_to_declared(fact_sales(lines), "fact_sales")
+    stored = stored_fact(spark, warehouse)
     changes = f"{warehouse}/changes/load={load}"
     if current_version(spark, changes) is None:
-        replace_versioned(spark, changed_days(stored_fact(spark, warehouse), batch), changes)
+        replace_versioned(spark, changed_days(stored, batch), changes)
     changed = read_versioned(spark, changes)
 
     months = changed.select("order_year", "order_month").distinct()
-    replace_months(spark, merge_fact_months(stored_fact(spark, warehouse), batch, months), f"{warehouse}/fact_sales", months)
+    replace_months(spark, merge_fact_months(stored, batch, months), f"{warehouse}/fact_sales", months)
     for name, (build, key) in _DIMENSIONS.items():
         path = f"{warehouse}/{name}"
         replace_versioned(spark, merge_dimension(read_versioned(spark, path), build(lines), key), path)

@@ -48,6 +48,22 @@ def test_one_month_is_written_by_several_tasks(spark, tmp_dir):
     assert len(W.read_months(spark, tmp_dir, rows.schema).inputFiles()) > 1
 
 
+def test_rows_of_months_are_computed_once(spark, tmp_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr(
+        "if(id % 7 = 0, null, 'O' || id % 5) order_id", "if(id % 3 = 0, null, 'P1') product_id", "if(id % 10 = 0, null, 2024) order_year", "cast(id % 4 AS int) order_month"
+    )
+    W.replace_months(spark, rows.mapInArrow(counted, rows.schema), tmp_dir)
+    assert computed.value == 1000
+    assert _same(W.read_months(spark, tmp_dir, rows.schema), rows)
+
+
 def test_restated_key_moves_out_of_its_old_month(spark):
     schema = "order_id string, product_id string, quantity int, order_year smallint, order_month smallint"
     stored = spark.createDataFrame(

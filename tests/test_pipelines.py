@@ -89,6 +89,22 @@ def test_incremental_cleaning_resumes(spark, odd, tmp_dir):
     assert total.exceptAll(want).isEmpty()
 
 
+def test_new_files_are_counted_and_listed_in_one_pass(spark, odd, tmp_dir):
+    raw = read_order_lines(spark, odd)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    INC.clean_new_files(spark, raw.mapInArrow(counted, raw.schema), tmp_dir)
+    assert read.value <= 4 * raw.count()  # besides that pass, two for the medians and one for the clean lines
+    files = INC.processed_files(spark, tmp_dir)
+    assert {tuple(r) for r in files.collect()} == {(r[0], 1) for r in raw.select("source_file").distinct().collect()}
+    assert files.count() == raw.select("source_file").distinct().count()
+
+
 def test_failed_gate_keeps_earlier_output(spark, odd, tmp_dir, monkeypatch):
     raw = read_order_lines(spark, odd)
     out, stage, log = (os.path.join(tmp_dir, p) for p in ("out", "stage", "log"))
