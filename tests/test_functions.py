@@ -1,6 +1,7 @@
 """Column expressions: missing tokens, white space, numbers, dates, rounding and display text."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ def test_text_to_double(spark, text, expected):
     assert one(spark, text_to_double(F.col("v")), text) == expected
 
 
+def test_plain_number_is_read_as_it_is(spark):
+    read = spark.range(1).selectExpr("string(id) v").select(text_to_double(F.col("v")))
+    assert re.search(r"CASE WHEN RLIKE\(v#", read._jdf.queryExecution().analyzed().toString())
+
+
 def test_strip_and_fill(spark):
     assert one(spark, strip_ws(F.col("v")), "  a b\t\n　") == "a b"
     assert one(spark, fill_unknown(F.col("v")), " \t") == "Unknown"
